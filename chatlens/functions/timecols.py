@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 US_PER_HOUR = 3_600_000_000
 US_PER_DAY = 24 * US_PER_HOUR
-EPOCH = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 
 
 def col(c: str | Column) -> Column:
@@ -20,7 +19,8 @@ def micros_between(start: str | Column, end: str | Column) -> Column:
 
 
 def epoch_micros(ts: str | Column) -> Column:
-    return micros_between(EPOCH, ts)
+    """Microseconds since 1970-01-01 00:00:00 wall-clock time."""
+    return micros_between(F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), ts)
 
 
 def hours_between(start: str | Column, end: str | Column) -> Column:

@@ -106,3 +106,48 @@ stages AS (
 )"""
 
 STAGE_CONVERSATIONS_SQL = "WITH " + STAGES_CTE + "\nSELECT * FROM stages"
+
+TRANSCRIPTS_CTE = r"""
+traw AS (SELECT DISTINCT * FROM chat_log WHERE fan_id IS NOT NULL AND model_name IS NOT NULL),
+transcripts AS (
+  SELECT fan_id || '_' || model_name AS fan_model_id, fan_id, model_name, count(*)::BIGINT AS n_turns,
+    string_agg('Model: ' || coalesce(chatter_message, '') || chr(10) || 'Fan: ' || coalesce(fan_message, ''),
+      chr(10) || '---' || chr(10) ORDER BY seq) AS full_conversation
+  FROM traw GROUP BY fan_id, model_name
+)"""
+
+FAN_TRANSCRIPTS_SQL = "WITH " + TRANSCRIPTS_CTE + "\nSELECT * FROM transcripts"
+
+TRANSCRIPT_PREVIEW_SQL = "WITH " + TRANSCRIPTS_CTE + """
+SELECT fan_model_id, fan_id, model_name, length(full_conversation)::BIGINT AS chars,
+  substr(full_conversation, 1, 200) AS preview
+FROM transcripts ORDER BY fan_model_id, fan_id, model_name LIMIT 5"""
+
+CHUNKS_CTE = TRANSCRIPTS_CTE + rf""",
+sliced AS (
+  SELECT fan_model_id, fan_id, model_name, full_conversation,
+    floor(length(full_conversation) / 3.3) <= 3619 AS whole,
+    CASE WHEN floor(length(full_conversation) / 3.3) <= 3619 THEN 1
+      ELSE ceil(length(full_conversation) / 10857) END::BIGINT AS n
+  FROM transcripts
+),
+chunks0 AS (
+  SELECT fan_model_id, fan_id, model_name, i::INT AS chunk_index,
+    CASE WHEN whole THEN full_conversation ELSE substr(full_conversation, (i * 10857 + 1)::BIGINT, 10857) END AS chunk
+  FROM sliced, range(0, n) r(i)
+),
+chunks AS (
+  SELECT *, length(chunk)::BIGINT AS chars FROM chunks0
+  WHERE regexp_replace(chunk, '{WS}', '', 'g') <> ''
+    AND floor((length(chunk) + 1919) / 3.3) + 800 <= 5000
+)"""
+
+TRANSCRIPT_CHUNKS_SQL = "WITH " + CHUNKS_CTE + "\nSELECT * FROM chunks"
+
+TOKEN_ESTIMATE_SQL = "WITH " + CHUNKS_CTE + """,
+per AS (SELECT fan_id, model_name, length(full_conversation)::BIGINT AS chars,
+  floor(length(full_conversation) / 3.3)::BIGINT AS tokens FROM transcripts)
+SELECT p.fan_id, p.model_name, chars, tokens,
+  (SELECT count(*) FROM chunks c WHERE c.fan_id = p.fan_id AND c.model_name = p.model_name)::BIGINT AS chunks,
+  (SELECT sum(tokens) FROM per)::BIGINT AS total_tokens
+FROM per p"""
