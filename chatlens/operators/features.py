@@ -52,6 +52,8 @@ def session_slices(labelled: DataFrame) -> DataFrame:
         F.min("datetime").alias("_start"),
         F.max("datetime").alias("_end"),
         F.min("_slice_fp").alias("_fp"),
+        F.max(F.when(F.col("purchased") > 0, F.col("datetime"))).alias("_lp"),
+        F.count_if(F.col("purchased") > 0).alias("_purchase_rows"),
         F.count_if(F.col("datetime") < F.col("_slice_fp")).alias("_before_fp"),
     )
 
@@ -74,6 +76,8 @@ def session_aggregates(labelled: DataFrame, bucket_us: int = DEFAULT_BUCKET_US)
         F.min("_start").alias("conversation_start"),
         F.max("_end").alias("conversation_end"),
         F.min("_fp").alias("first_purchase_time"),
+        F.max("_lp").alias("last_purchase_time"),
+        F.sum("_purchase_rows").cast("bigint").alias("purchase_rows"),
         F.sum(before).cast("bigint").alias("_before"),
     )
 

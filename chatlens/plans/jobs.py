@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chatlens.operators import clean, features, sessions, stages, transcripts
+from chatlens.operators import activity, clean, features, reports, sessions, stages, transcripts
 from chatlens.sources.tables import read_table
 
 
@@ -64,3 +64,128 @@ def token_estimate(spark: SparkSession, folder: str) -> DataFrame:
 
 def chunk_prompts(spark: SparkSession, folder: str) -> DataFrame:
     return transcripts.chunk_prompts(transcripts.transcript_chunks(transcripts.fan_transcripts(_log(spark, folder))))
+
+
+
+def session_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.session_counts(_log(spark, folder))
+
+
+def pair_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.pair_key_collisions(_log(spark, folder))
+
+
+def pair_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.pair_totals(_log(spark, folder))
+
+
+def fan_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.fan_totals(_log(spark, folder))
+
+
+def fan_account_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.fan_account_distribution(activity.fan_totals(_log(spark, folder)))
+
+
+def model_hourly_activity(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.model_hourly_activity(_log(spark, folder))
+
+
+def account_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.account_overlap(_log(spark, folder))
+
+
+def daily_revenue_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.daily_revenue_rollup(_log(spark, folder))
+
+
+def rolling_revenue_7d(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.rolling_revenue_7d(_log(spark, folder))
+
+
+def revenue_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.revenue_cohorts(_log(spark, folder))
+
+
+def offer_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.offer_conversion(_log(spark, folder))
+
+
+def purchase_triggers(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.purchase_triggers(_log(spark, folder))
+
+
+def early_high_value_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.early_high_value_pairs(_log(spark, folder))
+
+
+def purchase_span_days(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.purchase_span_days(_log(spark, folder))
+
+
+def churn_labels(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.churn_labels(_log(spark, folder))
+
+
+def experiment_assignment(spark: SparkSession, folder: str) -> DataFrame:
+    pairs = clean.clean_rows(_log(spark, folder)).select("fan_id", "model_name")
+    return activity.experiment_assignment(pairs)
+
+
+def experiment_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.experiment_metrics(_log(spark, folder))
+
+
+def approx_distinct_fans(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.approx_distinct_fans(_log(spark, folder))
+
+
+def approx_session_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.approx_session_quantiles(activity.unnumbered_sessions(_log(spark, folder)))
+
+
+def approx_top_words(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.approx_top_words(_log(spark, folder), read_table(spark, folder, "stop_words"))
+
+
+def _clustered(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.label_stages(stages.stage_conversations(_log(spark, folder)))
+
+
+def cluster_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.cluster_summary(_clustered(spark, folder), activity.pair_totals(_log(spark, folder)))
+
+
+def cluster_value(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.cluster_value(_clustered(spark, folder), activity.pair_totals(_log(spark, folder)))
+
+
+def cluster_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    value = reports.cluster_value(_clustered(spark, folder), activity.pair_totals(_log(spark, folder)))
+    return reports.cluster_ranking(value, read_table(spark, folder, "cluster_names"))
+
+
+def cluster_top_words(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.cluster_top_words(_clustered(spark, folder), read_table(spark, folder, "stop_words"))
+
+
+def cluster_stage_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.cluster_stage_mix(_clustered(spark, folder))
+
+
+def cluster_engagement_hours(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.cluster_engagement_hours(_clustered(spark, folder), activity.unnumbered_sessions(_log(spark, folder)))
+
+
+def cluster_price_points(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.cluster_price_points(_clustered(spark, folder), stages.staged_rows(_log(spark, folder)))
+
+
+def stage_profile_features(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.stage_profile_features(
+        stages.stage_conversations(_log(spark, folder)), read_table(spark, folder, "profile_features")
+    )
+
+
+def stratified_stage_sample(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.stratified_stage_sample(stages.stage_conversations(_log(spark, folder)))

@@ -3,9 +3,12 @@
 import pytest
 
 from chatlens.operators import reference_sql as R
+from chatlens.operators import report_sql as S
 from chatlens.plans import jobs
 from tests.helpers import assert_same, duck_rows, rows_of
 
+TABLES = ["chat_log", "stop_words", "cluster_names", "profile_features"]
+
 CASES = [
     ("chat_log_clean", R.CHAT_LOG_CLEAN_SQL),
     ("message_sessions", R.MESSAGE_SESSIONS_SQL),
@@ -16,10 +19,36 @@ CASES = [
     ("transcript_preview", R.TRANSCRIPT_PREVIEW_SQL),
     ("transcript_chunks", R.TRANSCRIPT_CHUNKS_SQL),
     ("token_estimate", R.TOKEN_ESTIMATE_SQL),
+    ("cleaning_counts", S.CLEANING_COUNTS_SQL),
+    ("stage_metrics", S.STAGE_METRICS_SQL),
+    ("session_counts", S.SESSION_COUNTS_SQL),
+    ("pair_key_collisions", S.PAIR_KEY_COLLISIONS_SQL),
+    ("pair_totals", S.PAIR_TOTALS_SQL),
+    ("fan_totals", S.FAN_TOTALS_SQL),
+    ("fan_account_distribution", S.FAN_ACCOUNT_DISTRIBUTION_SQL),
+    ("model_hourly_activity", S.MODEL_HOURLY_ACTIVITY_SQL),
+    ("account_overlap", S.ACCOUNT_OVERLAP_SQL),
+    ("daily_revenue_rollup", S.DAILY_REVENUE_ROLLUP_SQL),
+    ("rolling_revenue_7d", S.ROLLING_REVENUE_7D_SQL),
+    ("revenue_cohorts", S.REVENUE_COHORTS_SQL),
+    ("offer_conversion", S.OFFER_CONVERSION_SQL),
+    ("purchase_triggers", S.PURCHASE_TRIGGERS_SQL),
+    ("early_high_value_pairs", S.EARLY_HIGH_VALUE_PAIRS_SQL),
+    ("purchase_span_days", S.PURCHASE_SPAN_DAYS_SQL),
+    ("churn_labels", S.CHURN_LABELS_SQL),
+    ("experiment_metrics", S.EXPERIMENT_METRICS_SQL),
+    ("cluster_summary", S.CLUSTER_SUMMARY_SQL),
+    ("cluster_value", S.CLUSTER_VALUE_SQL),
+    ("cluster_ranking", S.CLUSTER_RANKING_SQL),
+    ("cluster_top_words", S.CLUSTER_TOP_WORDS_SQL),
+    ("cluster_stage_mix", S.CLUSTER_STAGE_MIX_SQL),
+    ("cluster_engagement_hours", S.CLUSTER_ENGAGEMENT_HOURS_SQL),
+    ("cluster_price_points", S.CLUSTER_PRICE_POINTS_SQL),
+    ("stage_profile_features", S.STAGE_PROFILE_FEATURES_SQL),
 ]
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_duckdb(spark, sf001, name, sql):
     got = rows_of(getattr(jobs, name)(spark, sf001))
-    assert_same(got, duck_rows(sql, sf001, ["chat_log"]))
+    assert_same(got, duck_rows(sql, sf001, TABLES))
