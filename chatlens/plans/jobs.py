@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chatlens.operators import activity, clean, features, reports, sessions, stages, transcripts
+from chatlens.operators import activity, clean, features, profiles, reports, sessions, stages, transcripts
 from chatlens.sources.tables import read_table
 
 
@@ -189,3 +189,44 @@ def stage_profile_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def stratified_stage_sample(spark: SparkSession, folder: str) -> DataFrame:
     return reports.stratified_stage_sample(stages.stage_conversations(_log(spark, folder)))
+
+
+def _responses(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "llm_responses")
+
+
+def _cache(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "profile_cache")
+
+
+def parsed_responses(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.parsed_responses(_responses(spark, folder))
+
+
+def chunk_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.chunk_outcomes(_responses(spark, folder))
+
+
+def token_cost_report(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.token_cost_report(_responses(spark, folder))
+
+
+def profiles_from_responses(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.profiles_from_responses(_responses(spark, folder))
+
+
+def cache_validation(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.cache_validation(_cache(spark, folder))
+
+
+def pending_profile_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.pending_profile_pairs(profiles.transcript_keys(_log(spark, folder)), _cache(spark, folder))
+
+
+def profile_cache_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    new = profiles.profiles_from_responses(_responses(spark, folder))
+    return profiles.profile_cache_refresh(_cache(spark, folder), new)
+
+
+def profile_field_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.profile_field_coverage(profile_cache_refresh(spark, folder))
