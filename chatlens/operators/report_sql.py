@@ -272,3 +272,51 @@ pf AS (
 )
 SELECT fan_id, model_name, stage, fan_model_id, coalesce(f1, 0.0) AS profile_feature1, coalesce(f2, 0.0) AS profile_feature2
 FROM stages LEFT JOIN pf USING (fan_model_id)"""
+
+FEED_INGEST_CTE = rf"""
+fp AS (
+  SELECT *, regexp_replace(sent_at, '^{WS}+|{WS}+$', '', 'g') AS t FROM chat_feed
+),
+fparsed AS (
+  SELECT *, CASE
+    WHEN regexp_full_match(t, '\d{{4}}-\d{{2}}-\d{{2}}[ T]\d{{2}}:\d{{2}}:\d{{2}}(\.\d{{1,6}})?')
+      THEN try_strptime(replace(t, 'T', ' '), ['%Y-%m-%d %H:%M:%S.%f', '%Y-%m-%d %H:%M:%S'])
+    WHEN regexp_full_match(t, '\d{{2}}/\d{{2}}/\d{{4}} \d{{2}}:\d{{2}}') THEN try_strptime(t, '%d/%m/%Y %H:%M')
+  END AS sent
+  FROM fp
+),
+ingested AS (
+  SELECT seq, fan_id, model_name, sent AS datetime, fan_message, chatter_message,
+    round(TRY_CAST(price AS DECIMAL(38,10)), 2)::DECIMAL(18,2) AS price,
+    purchased::INT AS purchased,
+    round(TRY_CAST(revenue AS DECIMAL(38,10)), 2)::DECIMAL(18,2) AS revenue
+  FROM fparsed WHERE sent IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY seq ORDER BY received_at DESC, delivery_id DESC) = 1
+)"""
+
+CHAT_FEED_INGEST_SQL = "WITH " + FEED_INGEST_CTE + "\nSELECT * FROM ingested"
+
+CHAT_LOG_MERGE_SQL = "WITH " + FEED_INGEST_CTE + """
+SELECT * FROM (SELECT DISTINCT * FROM chat_log) b WHERE seq NOT IN (SELECT seq FROM ingested)
+UNION ALL SELECT * FROM ingested"""
+
+CHUNK_OUTCOMES_SQL = """
+SELECT fan_model_id, chunk_index, max(attempt)::INT AS attempts, count(response) > 0 AS succeeded,
+  CASE WHEN count(response) = 0
+    THEN (list(error ORDER BY attempt DESC, responded_at DESC, response_id DESC))[1] END AS final_error,
+  min(responded_at) AS first_at, max(responded_at) AS last_at
+FROM llm_responses GROUP BY fan_model_id, chunk_index"""
+
+TOKEN_COST_REPORT_SQL = """
+SELECT CAST(responded_at AS DATE) AS day, count(*)::BIGINT AS requests, count(error)::BIGINT AS failed,
+  count(*) FILTER (WHERE attempt > 1)::BIGINT AS retries, coalesce(sum(prompt_tokens), 0)::BIGINT AS prompt_tokens,
+  coalesce(sum(completion_tokens), 0)::BIGINT AS completion_tokens, count(DISTINCT fan_model_id)::BIGINT AS pairs
+FROM llm_responses GROUP BY 1"""
+
+INCREMENTAL_CONVERSATION_FEATURES_SQL = "WITH " + FEED_INGEST_CTE + """,
+merged AS (
+  SELECT * FROM (SELECT DISTINCT * FROM chat_log) b WHERE seq NOT IN (SELECT seq FROM ingested)
+  UNION ALL SELECT * FROM ingested
+),
+""" + FEATURES_CTE.replace("raw AS (SELECT DISTINCT * FROM chat_log)", "raw AS (SELECT * FROM merged)", 1) + """
+SELECT * FROM features"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chatlens.operators import activity, clean, features, profiles, reports, sessions, stages, transcripts
+from chatlens.operators import activity, clean, feed, features, profiles, reports, sessions, stages, transcripts
 from chatlens.sources.tables import read_table
 
 
@@ -230,3 +230,25 @@ def profile_cache_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def profile_field_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.profile_field_coverage(profile_cache_refresh(spark, folder))
+
+
+def _feed(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "chat_feed")
+
+
+def chat_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.chat_feed_ingest(_feed(spark, folder))
+
+
+def chat_log_merge(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.chat_log_merge(_log(spark, folder), feed.chat_feed_ingest(_feed(spark, folder)))
+
+
+def incremental_conversation_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Build state from the history, apply the ingested feed incrementally, return current features."""
+    from chatlens.plans import incremental
+    from chatlens.session import scratch_path
+
+    root = scratch_path(spark, "incremental-features")
+    incremental.initialize(spark, root, _log(spark, folder))
+    return incremental.refresh(spark, root, feed.chat_feed_ingest(_feed(spark, folder)))

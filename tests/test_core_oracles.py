@@ -7,7 +7,7 @@ from chatlens.operators import report_sql as S
 from chatlens.plans import jobs
 from tests.helpers import assert_same, duck_rows, rows_of
 
-TABLES = ["chat_log", "stop_words", "cluster_names", "profile_features"]
+TABLES = ["chat_log", "stop_words", "cluster_names", "profile_features", "chat_feed", "llm_responses"]
 
 CASES = [
     ("chat_log_clean", R.CHAT_LOG_CLEAN_SQL),
@@ -45,6 +45,11 @@ CASES = [
     ("cluster_engagement_hours", S.CLUSTER_ENGAGEMENT_HOURS_SQL),
     ("cluster_price_points", S.CLUSTER_PRICE_POINTS_SQL),
     ("stage_profile_features", S.STAGE_PROFILE_FEATURES_SQL),
+    ("chunk_outcomes", S.CHUNK_OUTCOMES_SQL),
+    ("token_cost_report", S.TOKEN_COST_REPORT_SQL),
+    ("chat_feed_ingest", S.CHAT_FEED_INGEST_SQL),
+    ("chat_log_merge", S.CHAT_LOG_MERGE_SQL),
+    ("incremental_conversation_features", S.INCREMENTAL_CONVERSATION_FEATURES_SQL),
 ]
 
 
