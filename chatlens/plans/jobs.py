@@ -252,3 +252,55 @@ def incremental_conversation_features(spark: SparkSession, folder: str) -> DataF
     root = scratch_path(spark, "incremental-features")
     incremental.initialize(spark, root, _log(spark, folder))
     return incremental.refresh(spark, root, feed.chat_feed_ingest(_feed(spark, folder)))
+
+
+def _embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "embeddings")
+
+
+def embedding_kmeans(spark: SparkSession, folder: str) -> DataFrame:
+    from chatlens.operators import clustering
+
+    return clustering.embedding_kmeans(_embeddings(spark, folder))
+
+
+def elbow_curve(spark: SparkSession, folder: str) -> DataFrame:
+    from chatlens.operators import clustering
+
+    return clustering.elbow_curve(_embeddings(spark, folder))
+
+
+def pca_projection_3d(spark: SparkSession, folder: str) -> DataFrame:
+    from chatlens.operators import clustering
+
+    return clustering.pca_projection_3d(_embeddings(spark, folder))
+
+
+def projection_2d(spark: SparkSession, folder: str) -> DataFrame:
+    from chatlens.operators import clustering
+
+    return clustering.projection_2d(_embeddings(spark, folder))
+
+
+def churn_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    from chatlens.operators import churn
+
+    return churn.churn_prediction(activity.churn_labels(_log(spark, folder)))
+
+
+def stage_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    from chatlens.plans import clustering_run
+
+    return clustering_run.stage_embeddings(stages.stage_conversations(_log(spark, folder)))
+
+
+def stage_clustering_run(spark: SparkSession, folder: str) -> DataFrame:
+    from chatlens.plans import clustering_run
+
+    return clustering_run.stage_clustering_run(spark, _log(spark, folder), read_table(spark, folder, "profile_features"))
+
+
+def clustering_method_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    from chatlens.plans import clustering_run
+
+    return clustering_run.comparison_from_log(spark, _log(spark, folder), read_table(spark, folder, "profile_features"))
