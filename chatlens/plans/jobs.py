@@ -304,3 +304,23 @@ def clustering_method_comparison(spark: SparkSession, folder: str) -> DataFrame:
     from chatlens.plans import clustering_run
 
     return clustering_run.comparison_from_log(spark, _log(spark, folder), read_table(spark, folder, "profile_features"))
+
+
+def profile_extraction_calls(spark: SparkSession, folder: str) -> DataFrame:
+    from chatlens.plans import profiling
+    from chatlens.session import scratch_path
+
+    return profiling.extraction_calls(spark, _log(spark, folder), _cache(spark, folder), scratch_path(spark, "calls"))
+
+
+def fan_profiling_run(spark: SparkSession, folder: str) -> DataFrame:
+    from chatlens.plans import profiling
+
+    return profiling.fan_profiling_run(spark, _log(spark, folder), _cache(spark, folder))
+
+
+def stages_csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the stages as CSV with a header and return the rows read back."""
+    from chatlens.plans import exports
+
+    return exports.export_stages_csv(stages.stage_conversations(_log(spark, folder)))

@@ -14,11 +14,17 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
-    "emptyValue": '""',
-    "nullValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "encoding": "UTF-8",
 }
+# Nulls are written as nothing and empty strings as "".  On reading, the
+# parser turns an unquoted empty field into NULL_MARK (then null) and a
+# quoted one into "", so both survive the round trip.  A text that is
+# exactly one NUL character would read back as null.
+WRITE_OPTIONS = {"nullValue": "", "emptyValue": '""'}
+READ_OPTIONS = {"nullValue": "\u0000", "emptyValue": ""}
 
 
 def write_csv(df: DataFrame, path: str) -> bool:
@@ -30,7 +36,7 @@ def write_csv(df: DataFrame, path: str) -> bool:
     if df.isEmpty():
         return False
     writer = df.write.mode("errorifexists")
-    for key, value in CSV_OPTIONS.items():
+    for key, value in {**CSV_OPTIONS, **WRITE_OPTIONS}.items():
         writer = writer.option(key, value)
     writer.csv(path)
     return True
@@ -39,9 +45,8 @@ def write_csv(df: DataFrame, path: str) -> bool:
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV written by :func:`write_csv` back with a declared schema."""
     reader = spark.read.schema(schema)
-    for key, value in CSV_OPTIONS.items():
-        if key != "emptyValue":
-            reader = reader.option(key, value)
+    for key, value in {**CSV_OPTIONS, **READ_OPTIONS}.items():
+        reader = reader.option(key, value)
     return reader.option("mode", "FAILFAST").csv(path)
 
 
