@@ -320,3 +320,39 @@ merged AS (
 ),
 """ + FEATURES_CTE.replace("raw AS (SELECT DISTINCT * FROM chat_log)", "raw AS (SELECT * FROM merged)", 1) + """
 SELECT * FROM features"""
+
+FEED_SESSIONS_STREAM_SQL = "WITH " + FEED_INGEST_CTE + """,
+""" + FEATURES_CTE.replace("raw AS (SELECT DISTINCT * FROM chat_log)", "raw AS (SELECT * FROM ingested)", 1) + """
+SELECT fan_id, model_name, min(datetime) AS session_start, max(datetime) AS session_end, count(*)::BIGINT AS messages,
+  count(fan_message)::BIGINT AS fan_messages, sum(coalesce(revenue, 0))::DECIMAL(38,2) AS revenue,
+  count(*) FILTER (WHERE purchased > 0)::BIGINT AS purchases
+FROM labelled GROUP BY fan_id, model_name, session_seq"""
+
+FEED_DAILY_ACTIVE_PAIRS_SQL = "WITH " + FEED_INGEST_CTE + """,
+""" + CLEAN_LOG_CTE.replace("raw AS (SELECT DISTINCT * FROM chat_log)", "raw AS (SELECT * FROM ingested)", 1) + """
+SELECT model_name, CAST(datetime AS DATE) AS day, count(DISTINCT fan_id)::BIGINT AS active_pairs,
+  count(*)::BIGINT AS messages, count(fan_message)::BIGINT AS fan_messages
+FROM clean GROUP BY 1, 2"""
+
+FEED_HOURLY_REVENUE_STREAM_SQL = "WITH " + FEED_INGEST_CTE + """,
+usable AS (SELECT * FROM fparsed WHERE model_name IS NOT NULL AND sent IS NOT NULL),
+judged AS (
+  SELECT *, max(sent) OVER (ORDER BY received_at, delivery_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
+  FROM usable
+),
+accepted AS (
+  SELECT * FROM judged WHERE before IS NULL OR epoch_us(before) - epoch_us(sent) <= 172800000000
+  QUALIFY row_number() OVER (PARTITION BY seq ORDER BY received_at, delivery_id) = 1
+)
+SELECT model_name, date_trunc('hour', sent) AS hour, count(*)::BIGINT AS messages,
+  sum(CASE WHEN revenue IS NULL OR isnan(revenue) THEN 0 ELSE revenue END) AS revenue,
+  count(*) FILTER (WHERE purchased)::BIGINT AS purchases
+FROM accepted GROUP BY 1, 2"""
+
+BIG_PURCHASE_ALERTS_SQL = "WITH " + FEED_INGEST_CTE + """,
+firsts AS (
+  SELECT * FROM fparsed WHERE sent IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY seq ORDER BY received_at, delivery_id) = 1
+)
+SELECT seq, delivery_id, fan_id, model_name, sent AS sent_time, received_at, revenue
+FROM firsts WHERE purchased AND NOT isnan(revenue) AND revenue >= 100"""

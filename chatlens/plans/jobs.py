@@ -324,3 +324,42 @@ def stages_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     from chatlens.plans import exports
 
     return exports.export_stages_csv(stages.stage_conversations(_log(spark, folder)))
+
+
+def _feed_source(folder: str) -> str:
+    """The stored feed table as a stream source (a one-name glob over the folder)."""
+    return f"{folder.rstrip('/')}/{{chat_feed.parquet}}"
+
+
+def _stream(spark: SparkSession, folder: str, job_class, name: str):
+    from chatlens.session import scratch_path
+    from chatlens.streaming import feed_streams
+
+    state = scratch_path(spark, name)
+    job = job_class(spark, state)
+    feed_streams.run_stream(feed_streams.read_feed_stream(spark, _feed_source(folder)), state, job)
+    return job
+
+
+def feed_sessions_stream(spark: SparkSession, folder: str) -> DataFrame:
+    from chatlens.streaming import feed_streams
+
+    return _stream(spark, folder, feed_streams.FeedSessionsJob, "feed-sessions").sessions()
+
+
+def feed_daily_active_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    from chatlens.streaming import feed_streams
+
+    return _stream(spark, folder, feed_streams.DailyActivePairsJob, "feed-daily").result()
+
+
+def feed_hourly_revenue_stream(spark: SparkSession, folder: str) -> DataFrame:
+    from chatlens.streaming import feed_streams
+
+    return _stream(spark, folder, feed_streams.HourlyRevenueJob, "feed-hourly").result()
+
+
+def big_purchase_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    from chatlens.streaming import feed_streams
+
+    return _stream(spark, folder, feed_streams.BigPurchaseAlertsJob, "feed-alerts").alerts()

@@ -50,6 +50,10 @@ CASES = [
     ("chat_feed_ingest", S.CHAT_FEED_INGEST_SQL),
     ("chat_log_merge", S.CHAT_LOG_MERGE_SQL),
     ("incremental_conversation_features", S.INCREMENTAL_CONVERSATION_FEATURES_SQL),
+    ("feed_sessions_stream", S.FEED_SESSIONS_STREAM_SQL),
+    ("feed_daily_active_pairs", S.FEED_DAILY_ACTIVE_PAIRS_SQL),
+    ("feed_hourly_revenue_stream", S.FEED_HOURLY_REVENUE_STREAM_SQL),
+    ("big_purchase_alerts", S.BIG_PURCHASE_ALERTS_SQL),
 ]
 
 
