@@ -363,3 +363,15 @@ def big_purchase_alerts(spark: SparkSession, folder: str) -> DataFrame:
     from chatlens.streaming import feed_streams
 
     return _stream(spark, folder, feed_streams.BigPurchaseAlertsJob, "feed-alerts").alerts()
+
+
+def message_timing_model(spark: SparkSession, folder: str) -> DataFrame:
+    from chatlens.operators import recommend
+
+    return recommend.message_timing_model(_log(spark, folder))
+
+
+def cross_sell_recommendation(spark: SparkSession, folder: str) -> DataFrame:
+    from chatlens.operators import recommend
+
+    return recommend.cross_sell_recommendation(_log(spark, folder))
