@@ -171,3 +171,9 @@ def chunk_prompts(chunks: DataFrame, instruction: str = DEFAULT_INSTRUCTION, pre
     return chunks.select(
         "fan_model_id", *PAIR, "chunk_index", messages.alias("messages"), prompt_tokens.cast("bigint").alias("prompt_tokens")
     )
+
+
+def preview(df: DataFrame, order_by: list[str], text_columns: list[str], n: int = 5, width: int = 80) -> DataFrame:
+    """The first ``n`` rows in ``order_by`` order with the given text columns cut to ``width`` characters."""
+    cut = {c: F.substring(c, 1, width) for c in text_columns}
+    return df.orderBy(*order_by).limit(n).withColumns(cut)

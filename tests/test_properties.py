@@ -183,3 +183,21 @@ def test_profiling_rerun_makes_no_calls(spark, data_root):
     profiling.fan_profiling_run(spark, log, read_table(spark, folder, "profile_cache"), out)
     cache = spark.read.parquet(f"{out}/profile_cache")
     assert profiling.pending_prompts(log, cache).count() == 0
+
+
+def test_json_cache_import(spark, tmp_path):
+    from chatlens.operators import profiles
+    from chatlens.sources.profile_cache import read_json_cache
+
+    # A made-up cache document for the test.
+    good = tmp_path / "cache.json"
+    good.write_text('{"a_m": {"demographics": "Not mentioned", "personal_details": "Plays chess online",'
+                    ' "life_events": "", "personality_and_needs": "Not mentioned", "purchase_motivators":'
+                    ' "Not mentioned", "communication_patterns": "Short"}, "b_m": {"demographics": 3}}')
+    rows = read_json_cache(spark, str(good))
+    valid = {r.fan_model_id: r.valid for r in profiles.cache_validation(rows).collect()}
+    assert valid == {"a_m": False, "b_m": False}
+    assert read_json_cache(spark, str(tmp_path / "missing.json")).count() == 0
+    broken = tmp_path / "broken.json"
+    broken.write_text('{"a_m": {"demographics": ')
+    assert read_json_cache(spark, str(broken)).count() == 0
