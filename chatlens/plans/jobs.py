@@ -9,8 +9,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chatlens.operators import activity, clean, feed, features, profiles, reports, sessions, stages, transcripts
+from chatlens.operators import (
+    activity,
+    churn,
+    clean,
+    clustering,
+    feed,
+    features,
+    profiles,
+    recommend,
+    reports,
+    sessions,
+    stages,
+    transcripts,
+)
+from chatlens.plans import clustering_run, exports, incremental, profiling
+from chatlens.session import scratch_path
 from chatlens.sources.tables import read_table
+from chatlens.streaming import feed_streams
 
 
 def _log(spark: SparkSession, folder: str) -> DataFrame:
@@ -246,9 +262,6 @@ def chat_log_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 def incremental_conversation_features(spark: SparkSession, folder: str) -> DataFrame:
     """Build state from the history, apply the ingested feed incrementally, return current features."""
-    from chatlens.plans import incremental
-    from chatlens.session import scratch_path
-
     root = scratch_path(spark, "incremental-features")
     incremental.initialize(spark, root, _log(spark, folder))
     return incremental.refresh(spark, root, feed.chat_feed_ingest(_feed(spark, folder)))
@@ -259,70 +272,47 @@ def _embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def embedding_kmeans(spark: SparkSession, folder: str) -> DataFrame:
-    from chatlens.operators import clustering
-
     return clustering.embedding_kmeans(_embeddings(spark, folder))
 
 
 def elbow_curve(spark: SparkSession, folder: str) -> DataFrame:
-    from chatlens.operators import clustering
-
     return clustering.elbow_curve(_embeddings(spark, folder))
 
 
 def pca_projection_3d(spark: SparkSession, folder: str) -> DataFrame:
-    from chatlens.operators import clustering
-
     return clustering.pca_projection_3d(_embeddings(spark, folder))
 
 
 def projection_2d(spark: SparkSession, folder: str) -> DataFrame:
-    from chatlens.operators import clustering
-
     return clustering.projection_2d(_embeddings(spark, folder))
 
 
 def churn_prediction(spark: SparkSession, folder: str) -> DataFrame:
-    from chatlens.operators import churn
-
     return churn.churn_prediction(activity.churn_labels(_log(spark, folder)))
 
 
 def stage_embeddings(spark: SparkSession, folder: str) -> DataFrame:
-    from chatlens.plans import clustering_run
-
     return clustering_run.stage_embeddings(stages.stage_conversations(_log(spark, folder)))
 
 
 def stage_clustering_run(spark: SparkSession, folder: str) -> DataFrame:
-    from chatlens.plans import clustering_run
-
     return clustering_run.stage_clustering_run(spark, _log(spark, folder), read_table(spark, folder, "profile_features"))
 
 
 def clustering_method_comparison(spark: SparkSession, folder: str) -> DataFrame:
-    from chatlens.plans import clustering_run
-
     return clustering_run.comparison_from_log(spark, _log(spark, folder), read_table(spark, folder, "profile_features"))
 
 
 def profile_extraction_calls(spark: SparkSession, folder: str) -> DataFrame:
-    from chatlens.plans import profiling
-    from chatlens.session import scratch_path
-
     return profiling.extraction_calls(spark, _log(spark, folder), _cache(spark, folder), scratch_path(spark, "calls"))
 
 
 def fan_profiling_run(spark: SparkSession, folder: str) -> DataFrame:
-    from chatlens.plans import profiling
-
     return profiling.fan_profiling_run(spark, _log(spark, folder), _cache(spark, folder))
 
 
 def stages_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """Write the stages as CSV with a header and return the rows read back."""
-    from chatlens.plans import exports
-
     return exports.export_stages_csv(stages.stage_conversations(_log(spark, folder)))
 
 
@@ -332,9 +322,6 @@ def _feed_source(folder: str) -> str:
 
 
 def _stream(spark: SparkSession, folder: str, job_class, name: str):
-    from chatlens.session import scratch_path
-    from chatlens.streaming import feed_streams
-
     state = scratch_path(spark, name)
     job = job_class(spark, state)
     feed_streams.run_stream(feed_streams.read_feed_stream(spark, _feed_source(folder)), state, job)
@@ -342,36 +329,24 @@ def _stream(spark: SparkSession, folder: str, job_class, name: str):
 
 
 def feed_sessions_stream(spark: SparkSession, folder: str) -> DataFrame:
-    from chatlens.streaming import feed_streams
-
     return _stream(spark, folder, feed_streams.FeedSessionsJob, "feed-sessions").sessions()
 
 
 def feed_daily_active_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    from chatlens.streaming import feed_streams
-
     return _stream(spark, folder, feed_streams.DailyActivePairsJob, "feed-daily").result()
 
 
 def feed_hourly_revenue_stream(spark: SparkSession, folder: str) -> DataFrame:
-    from chatlens.streaming import feed_streams
-
     return _stream(spark, folder, feed_streams.HourlyRevenueJob, "feed-hourly").result()
 
 
 def big_purchase_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    from chatlens.streaming import feed_streams
-
     return _stream(spark, folder, feed_streams.BigPurchaseAlertsJob, "feed-alerts").alerts()
 
 
 def message_timing_model(spark: SparkSession, folder: str) -> DataFrame:
-    from chatlens.operators import recommend
-
     return recommend.message_timing_model(_log(spark, folder))
 
 
 def cross_sell_recommendation(spark: SparkSession, folder: str) -> DataFrame:
-    from chatlens.operators import recommend
-
     return recommend.cross_sell_recommendation(_log(spark, folder))
