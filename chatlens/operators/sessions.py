@@ -72,14 +72,19 @@ def message_sessions(log: DataFrame, bucket_us: int = DEFAULT_BUCKET_US, gap_us:
     )
 
 
-def exclusive_prefix_sum(df: DataFrame, order_cols: list[str], value_col: str, out_col: str) -> DataFrame:
-    """Add ``out_col``: the sum of ``value_col`` over all rows before this one in ``order_cols`` order.
+def exclusive_prefix(df: DataFrame, order_cols: list[str], value_col: str, out_col: str, how: str = "sum") -> DataFrame:
+    """Add ``out_col``: the sum (or max) of ``value_col`` over all rows before this one in ``order_cols`` order.
 
     Distributed: rows are range-partitioned on the order and checkpointed (so
-    partition contents stay fixed), each partition's total is summed into a
-    start offset on a table with one row per partition (broadcast, bounded by
-    the partition count), and a running sum inside each partition adds the rest.
+    partition contents stay fixed), each partition's total is combined into a
+    start value on a table with one row per partition (broadcast, bounded by
+    the partition count), and a running aggregate inside each partition adds
+    the rest.  With ``how="max"`` the result is null when no earlier row has
+    a value; with ``"sum"`` it is 0.
     """
+    if how not in ("sum", "max"):
+        raise ValueError("how must be 'sum' or 'max'")
+    agg = F.sum if how == "sum" else F.max
     spark = df.sparkSession
     checkpoint_dir(spark)
     n = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -88,18 +93,20 @@ def exclusive_prefix_sum(df: DataFrame, order_cols: list[str], value_col: str, o
         .withColumn("_part", F.spark_partition_id())
         .checkpoint(eager=True)
     )
-    totals = ranged.groupBy("_part").agg(F.sum(value_col).alias("_part_total"))
+    totals = ranged.groupBy("_part").agg(agg(value_col).alias("_part_total"))
     starts = totals.select(
         "_part",
-        F.coalesce(
-            F.sum("_part_total").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_part_start"),
+        agg("_part_total").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)).alias("_part_start"),
     )
     local = Window.partitionBy("_part").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        ranged.withColumn("_local", F.coalesce(F.sum(value_col).over(local), F.lit(0)))
-        .join(F.broadcast(starts), "_part")
-        .withColumn(out_col, (F.col("_part_start") + F.col("_local")).cast("bigint"))
-        .drop("_part", "_local", "_part_start")
-    )
+    out = ranged.withColumn("_local", agg(value_col).over(local)).join(F.broadcast(starts), "_part")
+    if how == "sum":
+        value = (F.coalesce("_part_start", F.lit(0)) + F.coalesce("_local", F.lit(0))).cast("bigint")
+    else:
+        value = F.greatest("_part_start", "_local")
+    return out.withColumn(out_col, value).drop("_part", "_local", "_part_start")
+
+
+def exclusive_prefix_sum(df: DataFrame, order_cols: list[str], value_col: str, out_col: str) -> DataFrame:
+    """Add ``out_col``: the sum of ``value_col`` over all rows before this one (see :func:`exclusive_prefix`)."""
+    return exclusive_prefix(df, order_cols, value_col, out_col, "sum")

@@ -65,7 +65,7 @@ class BatchLog:
             )
         except AnalysisException:
             return self.spark.createDataFrame([], schema)
-        return rows.join(F.broadcast(self.commits()), ["_batch", "_attempt"], "left_semi")
+        return rows.join(self.commits(), ["_batch", "_attempt"], "left_semi")
 
     def latest(self, name: str, schema) -> DataFrame:
         """Rows of table ``name`` written by the newest committed batch that wrote it."""

@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from chatlens.operators.clean import keep_clean_row
 from chatlens.operators.feed import chat_feed_ingest, parse_sent_at, quarantined_deliveries
-from chatlens.operators.sessions import label_sessions
+from chatlens.operators.sessions import exclusive_prefix, label_sessions
 from chatlens.operators.clean import clean_rows
 from chatlens.schema import CHAT_FEED
 from chatlens.streaming.batches import BatchLog
@@ -166,18 +166,18 @@ def arrival_order_acceptance(deliveries: DataFrame, prior_max=None, late_us: int
 
     A delivery is late when its send time is more than ``late_us`` before the
     greatest send time of usable deliveries before it (and ``prior_max``, the
-    greatest of earlier batches).  The running maximum is a window over the
-    micro-batch, which the trigger size bounds.
+    greatest of earlier batches).  The running maximum is a distributed
+    prefix maximum, so a large micro-batch is not ordered on one task.
     """
     usable = deliveries.withColumn("_sent", parse_sent_at("sent_at")).filter(
         F.col("model_name").isNotNull() & F.col("_sent").isNotNull()
     )
-    order = Window.orderBy("received_at", "delivery_id").rowsBetween(Window.unboundedPreceding, -1)
-    before = F.max("_sent").over(order)
+    ordered = exclusive_prefix(usable, ["received_at", "delivery_id"], "_sent", "_before", how="max")
+    before = F.col("_before")
     if prior_max is not None:
         before = F.greatest(before, F.lit(prior_max))
     gap = F.timestamp_diff("MICROSECOND", F.col("_sent"), before)
-    return usable.withColumn("_late", F.coalesce(gap > F.lit(late_us), F.lit(False)))
+    return ordered.withColumn("_late", F.coalesce(gap > F.lit(late_us), F.lit(False))).drop("_before")
 
 
 def hourly_totals(accepted: DataFrame) -> DataFrame:
