@@ -91,3 +91,20 @@ def cross_sell_recommendation(log: DataFrame, top: int = 3, bucket_us: int = DEF
         .filter(F.col("rank") <= top)
         .select("fan_id", F.col("model_name").alias("recommended_account"), "rank", "confidence", "expected_revenue")
     )
+
+
+def reply_latency(log: DataFrame, accuracy: int = 10_000, bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
+    """Per account and hour of a chatter message: messages, fan replies, and approximate reply minutes.
+
+    A reply is the pair's next fan text in a later row (any delay); the
+    median and 90th percentile of minutes to it are approximate
+    (``percentile_approx``, rank error about 1 / ``accuracy``).
+    """
+    rows = with_next_fan_time(clean_rows(log, bucket_us)).filter(F.col("chatter_message").isNotNull())
+    minutes = micros_between("datetime", "_next_fan") / F.lit(60_000_000.0)
+    return rows.groupBy("model_name", F.hour("datetime").cast("int").alias("hour")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("chatter_messages"),
+        F.count("_next_fan").cast("bigint").alias("replied"),
+        F.percentile_approx(minutes, 0.5, accuracy).alias("median_reply_minutes"),
+        F.percentile_approx(minutes, 0.9, accuracy).alias("p90_reply_minutes"),
+    )

@@ -350,3 +350,7 @@ def message_timing_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def cross_sell_recommendation(spark: SparkSession, folder: str) -> DataFrame:
     return recommend.cross_sell_recommendation(_log(spark, folder))
+
+
+def reply_latency(spark: SparkSession, folder: str) -> DataFrame:
+    return recommend.reply_latency(_log(spark, folder))

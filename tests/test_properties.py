@@ -201,3 +201,19 @@ def test_json_cache_import(spark, tmp_path):
     broken = tmp_path / "broken.json"
     broken.write_text('{"a_m": {"demographics": ')
     assert read_json_cache(spark, str(broken)).count() == 0
+
+
+def test_reply_latency_counts(spark, sf001, log):
+    from chatlens.operators import recommend
+
+    got = recommend.reply_latency(log).toPandas()
+    c = clean.chat_log_clean(log).toPandas().sort_values(["fan_id", "model_name", "datetime", "seq"])
+    sends = c[c.chatter_message.notna()]
+    assert got.chatter_messages.sum() == len(sends)
+    replied = 0
+    for _, g in c.groupby(["fan_id", "model_name"]):
+        fan = g.fan_message.notna().tolist()
+        for i, has_reply in enumerate(g.chatter_message.notna().tolist()):
+            replied += has_reply and any(fan[i + 1:])
+    assert got.replied.sum() == replied
+    assert (got.median_reply_minutes.dropna() >= 0).all()
