@@ -1,10 +1,10 @@
 """DuckDB statements of the report queries' results, used as tests.
 
 They build on the cleaning, session and stage statements of
-:mod:`chatlens.operators.reference_sql`.
+:mod:`chatlens.operators.core_sql`.
 """
 
-from chatlens.operators.reference_sql import FEATURES_CTE, STAGES_CTE, WS, CLEAN_LOG_CTE, SESSIONS_CTE
+from chatlens.operators.core_sql import FEATURES_CTE, STAGES_CTE, WS, CLEAN_LOG_CTE, SESSIONS_CTE
 
 CLEANING_COUNTS_SQL = rf"""
 WITH numbered AS (

@@ -2,7 +2,7 @@
 
 import pytest
 
-from chatlens.operators import reference_sql as R
+from chatlens.operators import core_sql as R
 from chatlens.operators import report_sql as S
 from chatlens.plans import jobs
 from tests.helpers import assert_same, duck_rows, rows_of
