@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chatlens.functions.text import pair_key, words
 from chatlens.functions.timecols import US_PER_DAY, micros_between, whole_days_between
-from chatlens.operators.clean import BUCKET, DEFAULT_BUCKET_US, PAIR, clean_rows, latest_clean_time
+from chatlens.operators.clean import BUCKET, PAIR, clean_rows, latest_clean_time
 from chatlens.operators.features import add_derived_features, number_sessions, session_aggregates
 from chatlens.operators.positions import attach_pair_values, with_pair_position
 from chatlens.operators.sessions import label_sessions
@@ -23,7 +23,7 @@ def _money(c) -> F.Column:
     return F.coalesce(c, F.lit(0)).cast("decimal(38,2)")
 
 
-def session_counts(log: DataFrame, bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
+def session_counts(log: DataFrame, bucket_us: int | None = None) -> DataFrame:
     """One row: cleaned messages, sessions, pairs, fans and fans with several accounts.
 
     Counted in stages (pair, then fan, then total) instead of distinct
@@ -78,7 +78,7 @@ def pair_totals_from_sessions(sessions: DataFrame) -> DataFrame:
              "total_messages", "total_hours", "last_active")
 
 
-def unnumbered_sessions(log: DataFrame, bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
+def unnumbered_sessions(log: DataFrame, bucket_us: int | None = None) -> DataFrame:
     """Session rows with duration (no global numbering needed)."""
     aggs = session_aggregates(label_sessions(clean_rows(log, bucket_us)), bucket_us)
     return aggs.withColumn(
@@ -86,11 +86,11 @@ def unnumbered_sessions(log: DataFrame, bucket_us: int = DEFAULT_BUCKET_US) -> D
     )
 
 
-def pair_totals(log: DataFrame, bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
+def pair_totals(log: DataFrame, bucket_us: int | None = None) -> DataFrame:
     return pair_totals_from_sessions(unnumbered_sessions(log, bucket_us))
 
 
-def fan_totals(log: DataFrame, bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
+def fan_totals(log: DataFrame, bucket_us: int | None = None) -> DataFrame:
     """Per fan (exact id): accounts, messages, sessions, revenue, purchases, first and last seen."""
     labelled = label_sessions(clean_rows(log, bucket_us))
     per_pair = labelled.groupBy(*PAIR).agg(
@@ -123,7 +123,7 @@ def fan_account_distribution(fans: DataFrame) -> DataFrame:
     )
 
 
-def model_hourly_activity(log: DataFrame, bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
+def model_hourly_activity(log: DataFrame, bucket_us: int | None = None) -> DataFrame:
     """Per account and hour of day: fan messages, purchases, revenue, and the account's best hour."""
     hourly = (
         clean_rows(log, bucket_us)
@@ -138,7 +138,7 @@ def model_hourly_activity(log: DataFrame, bucket_us: int = DEFAULT_BUCKET_US) ->
     return hourly.withColumn("best_hour", best).withColumn("hour", F.col("hour").cast("int"))
 
 
-def account_overlap(log: DataFrame, bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
+def account_overlap(log: DataFrame, bucket_us: int | None = None) -> DataFrame:
     """Per unordered account pair: shared fans and those fans' revenue at each account.
 
     Rows are first reduced to one row per (fan, account), so a fan's share
@@ -160,7 +160,7 @@ def account_overlap(log: DataFrame, bucket_us: int = DEFAULT_BUCKET_US) -> DataF
     )
 
 
-def daily_revenue_rollup(log: DataFrame, bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
+def daily_revenue_rollup(log: DataFrame, bucket_us: int | None = None) -> DataFrame:
     """Revenue, purchases, messages and pairs per account and day, with account and grand totals."""
     per_fan_day = (
         clean_rows(log, bucket_us)
@@ -182,7 +182,7 @@ def daily_revenue_rollup(log: DataFrame, bucket_us: int = DEFAULT_BUCKET_US) ->
     return rolled.select(level.alias("level"), "model_name", "day", "revenue", "purchases", "messages", "pairs")
 
 
-def rolling_revenue_7d(log: DataFrame, bucket_us: int = DEFAULT_BUCKET_US, days: int = 7) -> DataFrame:
+def rolling_revenue_7d(log: DataFrame, bucket_us: int | None = None, days: int = 7) -> DataFrame:
     """Per account and active day: the day's revenue and the trailing ``days``-day revenue and purchases."""
     daily = (
         clean_rows(log, bucket_us)
@@ -200,7 +200,7 @@ def rolling_revenue_7d(log: DataFrame, bucket_us: int = DEFAULT_BUCKET_US, days:
     )
 
 
-def revenue_cohorts(log: DataFrame, bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
+def revenue_cohorts(log: DataFrame, bucket_us: int | None = None) -> DataFrame:
     """Pairs grouped by the Monday of their first week, followed week by week."""
     weekly = (
         clean_rows(log, bucket_us)
@@ -222,7 +222,7 @@ def revenue_cohorts(log: DataFrame, bucket_us: int = DEFAULT_BUCKET_US) -> DataF
     )
 
 
-def offer_conversion(log: DataFrame, bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
+def offer_conversion(log: DataFrame, bucket_us: int | None = None) -> DataFrame:
     """Per account and offer price: offers sent, offers paid, conversion and revenue."""
     return (
         clean_rows(log, bucket_us)
@@ -238,7 +238,7 @@ def offer_conversion(log: DataFrame, bucket_us: int = DEFAULT_BUCKET_US) -> Data
     )
 
 
-def purchase_triggers(log: DataFrame, bucket_us: int = DEFAULT_BUCKET_US, steps: int = 3) -> DataFrame:
+def purchase_triggers(log: DataFrame, bucket_us: int | None = None, steps: int = 3) -> DataFrame:
     """For every purchase, the up to ``steps`` rows just before it in its pair.
 
     Each row gets its position in the pair; a purchase at position p asks for
@@ -263,7 +263,7 @@ def purchase_triggers(log: DataFrame, bucket_us: int = DEFAULT_BUCKET_US, steps:
 
 
 def early_high_value_pairs(
-    log: DataFrame, bucket_us: int = DEFAULT_BUCKET_US, days: int = 7, top: int = 100
+    log: DataFrame, bucket_us: int | None = None, days: int = 7, top: int = 100
 ) -> DataFrame:
     """The ``top`` pairs by revenue in their first ``days`` days (a top-k report)."""
     rows = clean_rows(log, bucket_us)
@@ -280,7 +280,7 @@ def early_high_value_pairs(
     return best.select(rank.cast("int").alias("rank"), *PAIR, "first_message", "early_revenue", "early_purchases")
 
 
-def purchase_span_days(log: DataFrame, bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
+def purchase_span_days(log: DataFrame, bucket_us: int | None = None) -> DataFrame:
     """Per session: purchases and the days between its first and last purchase."""
     sessions = number_sessions(session_aggregates(label_sessions(clean_rows(log, bucket_us)), bucket_us))
     return sessions.select(
@@ -292,7 +292,7 @@ def purchase_span_days(log: DataFrame, bucket_us: int = DEFAULT_BUCKET_US) -> Da
     )
 
 
-def churn_labels(log: DataFrame, bucket_us: int = DEFAULT_BUCKET_US, window_days: int = 30) -> DataFrame:
+def churn_labels(log: DataFrame, bucket_us: int | None = None, window_days: int = 30) -> DataFrame:
     """Pairs active before the cut-off (latest time minus ``window_days``), churned if silent after it."""
     as_of = latest_clean_time(log).select(
         F.timestamp_add("DAY", F.lit(-window_days), F.col("as_of")).alias("cutoff")
@@ -336,7 +336,7 @@ def experiment_assignment(pairs: DataFrame, seed: int = 42) -> DataFrame:
     return pairs.select(*PAIR).distinct().select(*PAIR, arm.alias("arm"))
 
 
-def experiment_metrics(log: DataFrame, arms: DataFrame | None = None, bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
+def experiment_metrics(log: DataFrame, arms: DataFrame | None = None, bucket_us: int | None = None) -> DataFrame:
     """Per arm: pairs, revenue per pair, conversion, time to first purchase, price per purchase, churn.
 
     ``arms`` maps (fan_id, model_name) to ``arm``; by default the stand-in
@@ -371,7 +371,7 @@ def experiment_metrics(log: DataFrame, arms: DataFrame | None = None, bucket_us:
     )
 
 
-def approx_distinct_fans(log: DataFrame, bucket_us: int = DEFAULT_BUCKET_US, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_fans(log: DataFrame, bucket_us: int | None = None, rsd: float = 0.01) -> DataFrame:
     """Per account, a HyperLogLog++ estimate of distinct fans (relative error about ``rsd``)."""
     return (
         clean_rows(log, bucket_us)
@@ -406,7 +406,7 @@ def stop_list(stop_words: DataFrame) -> DataFrame:
 
 
 def approx_top_words(
-    log: DataFrame, stop_words: DataFrame, n: int = 20, bucket_us: int = DEFAULT_BUCKET_US
+    log: DataFrame, stop_words: DataFrame, n: int = 20, bucket_us: int | None = None
 ) -> DataFrame:
     """The ``n`` most frequent non-stop words in fan messages.
 

@@ -71,8 +71,23 @@ def pair_bucket_window(bucket: str = BUCKET) -> Window:
     return Window.partitionBy("fan_id", "model_name", bucket).orderBy("datetime", "seq")
 
 
-def with_bucket(df: DataFrame, bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
-    return df.withColumn(BUCKET, time_bucket("datetime", bucket_us))
+BUCKET_SETTING = "chatlens.bucket.minutes"
+
+
+def resolve_bucket_us(spark, bucket_us: int | None = None) -> int:
+    """Bucket width in microseconds: the argument, else the session's ``chatlens.bucket.minutes``, else one hour.
+
+    Narrower buckets spread a very hot pair over more tasks at the cost of a
+    larger per-bucket summary table; results never depend on the width.
+    """
+    if bucket_us:
+        return int(bucket_us)
+    minutes = spark.conf.get(BUCKET_SETTING, None)
+    return int(float(minutes) * 60_000_000) if minutes else DEFAULT_BUCKET_US
+
+
+def with_bucket(df: DataFrame, bucket_us: int | None = None) -> DataFrame:
+    return df.withColumn(BUCKET, time_bucket("datetime", resolve_bucket_us(df.sparkSession, bucket_us)))
 
 
 def drop_repeated_seq(df: DataFrame, window: Window | None = None) -> DataFrame:
@@ -86,7 +101,7 @@ def drop_repeated_seq(df: DataFrame, window: Window | None = None) -> DataFrame:
     return df.withColumn("_prev_seq", prev).filter(~F.col("_prev_seq").eqNullSafe(F.col("seq"))).drop("_prev_seq")
 
 
-def clean_rows(log: DataFrame, bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
+def clean_rows(log: DataFrame, bucket_us: int | None = None) -> DataFrame:
     """Cleaned, copy-free log with the internal ``_bucket`` column.
 
     The result is hash-partitioned on (fan_id, model_name, _bucket) and sorted
@@ -97,7 +112,7 @@ def clean_rows(log: DataFrame, bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
     return drop_repeated_seq(with_bucket(filtered, bucket_us))
 
 
-def chat_log_clean(log: DataFrame, bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
+def chat_log_clean(log: DataFrame, bucket_us: int | None = None) -> DataFrame:
     """The cleaned message log, one row per message, with its pair key."""
     return clean_rows(log, bucket_us).select(*CHAT_LOG_COLUMNS, pair_key().alias("fan_model_id"))
 
@@ -111,7 +126,7 @@ def latest_clean_time(log: DataFrame) -> DataFrame:
     return log.filter(keep_clean_row()).agg(F.max("datetime").alias("as_of"))
 
 
-def cleaning_counts(log: DataFrame, bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
+def cleaning_counts(log: DataFrame, bucket_us: int | None = None) -> DataFrame:
     """Rows removed by each cleaning rule, counted under the first rule met."""
     w = pair_bucket_window()
     tagged = with_bucket(log.select(*CHAT_LOG_COLUMNS), bucket_us).withColumn(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from chatlens.functions.text import pair_key
 from chatlens.functions.timecols import US_PER_DAY, hours_between, micros_between, time_bucket, whole_days_between
-from chatlens.operators.clean import BUCKET, DEFAULT_BUCKET_US, PAIR, clean_rows, latest_clean_time
+from chatlens.operators.clean import BUCKET, PAIR, clean_rows, latest_clean_time, resolve_bucket_us
 from chatlens.operators.sessions import SESSION_GAP_US, exclusive_prefix_sum, label_sessions
 
 ACTIVE_DAYS = 2
@@ -58,8 +58,9 @@ def session_slices(labelled: DataFrame) -> DataFrame:
     )
 
 
-def session_aggregates(labelled: DataFrame, bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
+def session_aggregates(labelled: DataFrame, bucket_us: int | None = None) -> DataFrame:
     """One row per (pair, session_seq): sums, bounds, first purchase and rows before it."""
+    bucket_us = resolve_bucket_us(labelled.sparkSession, bucket_us)
     slices = session_slices(labelled).repartition(*PAIR)
     session_w = Window.partitionBy(*PAIR, "session_seq")
     fp = F.min("_fp").over(session_w)
@@ -125,14 +126,14 @@ def add_derived_features(sessions: DataFrame, as_of: DataFrame) -> DataFrame:
 
 
 def session_table(
-    log: DataFrame, bucket_us: int = DEFAULT_BUCKET_US, gap_us: int = SESSION_GAP_US
+    log: DataFrame, bucket_us: int | None = None, gap_us: int = SESSION_GAP_US
 ) -> DataFrame:
     """Per-session aggregates keyed by (fan_id, model_name, session_seq), unnumbered."""
     return session_aggregates(label_sessions(clean_rows(log, bucket_us), gap_us), bucket_us)
 
 
 def conversation_features(
-    log: DataFrame, bucket_us: int = DEFAULT_BUCKET_US, gap_us: int = SESSION_GAP_US
+    log: DataFrame, bucket_us: int | None = None, gap_us: int = SESSION_GAP_US
 ) -> DataFrame:
     """The 15-column session feature table, one row per session.
 

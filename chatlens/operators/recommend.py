@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatlens.functions.timecols import micros_between
-from chatlens.operators.clean import BUCKET, DEFAULT_BUCKET_US, PAIR, clean_rows, pair_bucket_window
+from chatlens.operators.clean import BUCKET, PAIR, clean_rows, pair_bucket_window
 
 REPLY_WINDOW_US = 3_600_000_000
 PRIOR_WEIGHT = 5.0
@@ -33,7 +33,7 @@ def with_next_fan_time(rows: DataFrame) -> DataFrame:
 
 def message_timing_model(
     log: DataFrame, reply_window_us: int = REPLY_WINDOW_US, prior_weight: float = PRIOR_WEIGHT,
-    bucket_us: int = DEFAULT_BUCKET_US,
+    bucket_us: int | None = None,
 ) -> DataFrame:
     """Per fan and hour of day: chatter messages sent, fan replies within the window, and the reply rate.
 
@@ -57,7 +57,7 @@ def message_timing_model(
     return scored.withColumn("best_hour", best)
 
 
-def cross_sell_recommendation(log: DataFrame, top: int = 3, bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
+def cross_sell_recommendation(log: DataFrame, top: int = 3, bucket_us: int | None = None) -> DataFrame:
     """For each fan, the ``top`` accounts they do not talk to, ranked by expected extra revenue.
 
     Confidence(a -> b) is the share of account a's fans who also talk to b;
@@ -93,7 +93,7 @@ def cross_sell_recommendation(log: DataFrame, top: int = 3, bucket_us: int = DEF
     )
 
 
-def reply_latency(log: DataFrame, accuracy: int = 10_000, bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
+def reply_latency(log: DataFrame, accuracy: int = 10_000, bucket_us: int | None = None) -> DataFrame:
     """Per account and hour of a chatter message: messages, fan replies, and approximate reply minutes.
 
     A reply is the pair's next fan text in a later row (any delay); the

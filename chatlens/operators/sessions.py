@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatlens.functions.timecols import micros_between
-from chatlens.operators.clean import BUCKET, DEFAULT_BUCKET_US, PAIR, clean_rows, pair_bucket_window
+from chatlens.operators.clean import BUCKET, PAIR, clean_rows, pair_bucket_window
 from chatlens.session import checkpoint_dir
 
 SESSION_GAP_US = 4 * 3_600_000_000
@@ -64,7 +64,7 @@ def label_sessions(rows: DataFrame, gap_us: int = SESSION_GAP_US) -> DataFrame:
     )
 
 
-def message_sessions(log: DataFrame, bucket_us: int = DEFAULT_BUCKET_US, gap_us: int = SESSION_GAP_US) -> DataFrame:
+def message_sessions(log: DataFrame, bucket_us: int | None = None, gap_us: int = SESSION_GAP_US) -> DataFrame:
     """Every cleaned message with its gap to the pair's previous message and session number."""
     labelled = label_sessions(clean_rows(log, bucket_us), gap_us)
     return labelled.select(

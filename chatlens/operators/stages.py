@@ -20,7 +20,6 @@ from chatlens.functions.timecols import add_micros
 from chatlens.operators.clean import (
     BUCKET,
     CHAT_LOG_COLUMNS,
-    DEFAULT_BUCKET_US,
     PAIR,
     drop_repeated_seq,
     keep_clean_row,
@@ -47,7 +46,7 @@ def cleaned_pairs(log: DataFrame) -> DataFrame:
     return log.filter(keep_clean_row()).select(*PAIR).distinct()
 
 
-def pair_bucket_bounds(log: DataFrame, bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
+def pair_bucket_bounds(log: DataFrame, bucket_us: int | None = None) -> DataFrame:
     """(pair, bucket) keys of stage rows with their pair's A, Z, F and L times.
 
     A and Z are the first and last message, F and L the first and last sale.
@@ -86,7 +85,7 @@ def stage_of(ts: str = "datetime") -> Column:
     )
 
 
-def staged_rows(log: DataFrame, bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
+def staged_rows(log: DataFrame, bucket_us: int | None = None) -> DataFrame:
     """Copy-free stage rows of cleaned pairs, with pair bounds and stage number."""
     rows = drop_repeated_seq(with_bucket(stage_rows(log), bucket_us))
     bounds = pair_bucket_bounds(log, bucket_us)
@@ -109,7 +108,7 @@ def stage_bounds() -> tuple[Column, Column]:
     return start, end
 
 
-def stage_conversations(log: DataFrame, bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
+def stage_conversations(log: DataFrame, bucket_us: int | None = None) -> DataFrame:
     """One row per non-empty stage of every cleaned pair, with its text.
 
     Text joins each row's message (fan text, space, reply, trimmed) with
@@ -130,7 +129,7 @@ def stage_conversations(log: DataFrame, bucket_us: int = DEFAULT_BUCKET_US) -> D
     ).select(pair_key().alias("fan_model_id"), *PAIR, F.col("stage").cast("int"), "start_time", "end_time", "text")
 
 
-def pair_sale_bounds(log: DataFrame, bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
+def pair_sale_bounds(log: DataFrame, bucket_us: int | None = None) -> DataFrame:
     """Per cleaned pair: first/last message, first/last priced offer, offer and paid row counts."""
     rows = drop_repeated_seq(with_bucket(stage_rows(log), bucket_us))
     per_pair = rows.groupBy(*PAIR).agg(
@@ -144,7 +143,7 @@ def pair_sale_bounds(log: DataFrame, bucket_us: int = DEFAULT_BUCKET_US) -> Data
     return per_pair.join(cleaned_pairs(log), PAIR, "left_semi")
 
 
-def stage_metrics(log: DataFrame, bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
+def stage_metrics(log: DataFrame, bucket_us: int | None = None) -> DataFrame:
     """Per stage number: stage rows, pairs, mean text length, revenue, paid rows and offers."""
     rows = staged_rows(log, bucket_us)
     money = rows.groupBy("stage").agg(

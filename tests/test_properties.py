@@ -217,3 +217,12 @@ def test_reply_latency_counts(spark, sf001, log):
             replied += has_reply and any(fan[i + 1:])
     assert got.replied.sum() == replied
     assert (got.median_reply_minutes.dropna() >= 0).all()
+
+
+def test_bucket_width_from_session_setting(spark, log):
+    base = rows_of(features.conversation_features(log))
+    spark.conf.set("chatlens.bucket.minutes", "7")
+    try:
+        assert rows_of(features.conversation_features(log)) == base
+    finally:
+        spark.conf.unset("chatlens.bucket.minutes")
