@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chatlens.functions.text import pair_key, words
 from chatlens.functions.timecols import US_PER_DAY, micros_between, whole_days_between
 from chatlens.operators.clean import BUCKET, PAIR, clean_rows, latest_clean_time
-from chatlens.operators.features import add_derived_features, number_sessions, session_aggregates
+from chatlens.operators.features import add_derived_features, number_sessions, session_table
 from chatlens.operators.positions import attach_pair_values, with_pair_position
 from chatlens.operators.sessions import label_sessions
 
@@ -26,12 +26,11 @@ def _money(c) -> F.Column:
 def session_counts(log: DataFrame, bucket_us: int | None = None) -> DataFrame:
     """One row: cleaned messages, sessions, pairs, fans and fans with several accounts.
 
-    Counted in stages (pair, then fan, then total) instead of distinct
-    aggregates, so each step is a partial aggregate over a smaller table.
+    Counted from the session table in stages (pair, then fan, then total)
+    instead of distinct aggregates, so each step works on a smaller table.
     """
-    labelled = label_sessions(clean_rows(log, bucket_us))
-    per_pair = labelled.groupBy(*PAIR).agg(
-        F.count(F.lit(1)).alias("_m"), F.count_if(F.col("new_session")).alias("_s")
+    per_pair = session_table(log, bucket_us).groupBy(*PAIR).agg(
+        F.sum("row_count").alias("_m"), F.count(F.lit(1)).alias("_s")
     )
     per_fan = per_pair.groupBy("fan_id").agg(
         F.sum("_m").alias("_m"), F.sum("_s").alias("_s"), F.count(F.lit(1)).alias("_accounts")
@@ -80,8 +79,7 @@ def pair_totals_from_sessions(sessions: DataFrame) -> DataFrame:
 
 def unnumbered_sessions(log: DataFrame, bucket_us: int | None = None) -> DataFrame:
     """Session rows with duration (no global numbering needed)."""
-    aggs = session_aggregates(label_sessions(clean_rows(log, bucket_us)), bucket_us)
-    return aggs.withColumn(
+    return session_table(log, bucket_us).withColumn(
         "duration_hours", micros_between("conversation_start", "conversation_end") / F.lit(3.6e9)
     )
 
@@ -92,14 +90,13 @@ def pair_totals(log: DataFrame, bucket_us: int | None = None) -> DataFrame:
 
 def fan_totals(log: DataFrame, bucket_us: int | None = None) -> DataFrame:
     """Per fan (exact id): accounts, messages, sessions, revenue, purchases, first and last seen."""
-    labelled = label_sessions(clean_rows(log, bucket_us))
-    per_pair = labelled.groupBy(*PAIR).agg(
-        F.count(F.lit(1)).alias("_m"),
-        F.count_if(F.col("new_session")).alias("_s"),
-        F.sum(_revenue()).alias("_r"),
-        F.sum("purchased").alias("_p"),
-        F.min("datetime").alias("_first"),
-        F.max("datetime").alias("_last"),
+    per_pair = session_table(log, bucket_us).groupBy(*PAIR).agg(
+        F.sum("row_count").alias("_m"),
+        F.count(F.lit(1)).alias("_s"),
+        F.sum("total_revenue").alias("_r"),
+        F.sum("num_purchases").alias("_p"),
+        F.min("conversation_start").alias("_first"),
+        F.max("conversation_end").alias("_last"),
     )
     return per_pair.groupBy("fan_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("accounts"),
@@ -282,7 +279,7 @@ def early_high_value_pairs(
 
 def purchase_span_days(log: DataFrame, bucket_us: int | None = None) -> DataFrame:
     """Per session: purchases and the days between its first and last purchase."""
-    sessions = number_sessions(session_aggregates(label_sessions(clean_rows(log, bucket_us)), bucket_us))
+    sessions = number_sessions(session_table(log, bucket_us))
     return sessions.select(
         "conversation_id",
         F.col("purchase_rows").alias("purchases"),
@@ -343,9 +340,7 @@ def experiment_metrics(log: DataFrame, arms: DataFrame | None = None, bucket_us:
     arm of :func:`stand_in_arm` is used.
     """
     rows = clean_rows(log, bucket_us)
-    sessions = add_derived_features(
-        session_aggregates(label_sessions(rows), bucket_us), latest_clean_time(log)
-    )
+    sessions = add_derived_features(session_table(log, bucket_us), latest_clean_time(log))
     per_pair = sessions.groupBy(*PAIR).agg(
         F.sum("total_revenue").alias("_rev"),
         F.max(F.col("num_purchases") > 0).alias("_bought"),

@@ -1,10 +1,10 @@
 """Per-session features: revenue, engagement, timing and recency.
 
-Aggregation runs in two levels.  Level one groups rows by (pair, bucket,
-session) inside the sessionization partitioning, so it needs no shuffle and
-splits a hot session over its buckets.  Level two merges a session's bucket
-slices, whose count per pair is bounded by the pair's time span, not by its
-row count.
+Rows are cut into slices, one per (pair, time bucket, session begun in the
+bucket), inside the (pair, bucket) partitioning, so a hot pair or a long
+session is spread over its buckets and needs no shuffle.  Slices are then
+stitched into sessions per pair: their count is bounded by the pair's time
+span and session count, not by its row count.
 """
 
 from __future__ import annotations
@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from chatlens.functions.text import pair_key
 from chatlens.functions.timecols import US_PER_DAY, hours_between, micros_between, time_bucket, whole_days_between
 from chatlens.operators.clean import BUCKET, PAIR, clean_rows, latest_clean_time, resolve_bucket_us
-from chatlens.operators.sessions import SESSION_GAP_US, exclusive_prefix_sum, label_sessions
+from chatlens.operators.clean import pair_bucket_window
+from chatlens.operators.sessions import SESSION_GAP_US, exclusive_prefix_sum
 
 ACTIVE_DAYS = 2
 
@@ -38,13 +39,27 @@ FEATURE_COLUMNS = [
 ]
 
 
-def session_slices(labelled: DataFrame) -> DataFrame:
-    """Level one: per (pair, bucket, session) partial aggregates."""
-    slice_w = Window.partitionBy(*PAIR, BUCKET, "session_seq")
-    with_fp = labelled.withColumn(
-        "_slice_fp", F.min(F.when(F.col("purchased") > 0, F.col("datetime"))).over(slice_w)
-    )
-    return with_fp.groupBy(*PAIR, BUCKET, "session_seq").agg(
+def slice_rows(rows: DataFrame, gap_us: int = SESSION_GAP_US) -> DataFrame:
+    """Add ``_local_seq``: sessions begun inside the row's (pair, bucket) up to the row.
+
+    Rows before the bucket's first inner gap get 0: they continue whatever
+    session was open when the bucket began, which the slice stitching decides.
+    """
+    wb = pair_bucket_window()
+    gap = micros_between(F.lag("datetime").over(wb), F.col("datetime"))
+    starts = F.coalesce(gap > F.lit(gap_us), F.lit(False)).cast("int")
+    return rows.withColumn("_local_seq", F.sum(starts).over(wb.rowsBetween(Window.unboundedPreceding, 0)))
+
+
+def session_slices(rows: DataFrame, key: str = "_local_seq") -> DataFrame:
+    """Per (pair, bucket, ``key``) partial aggregates of a session's rows in one bucket.
+
+    Grouping keys include (pair, bucket), so this runs inside the rows'
+    partitioning with no shuffle.
+    """
+    slice_w = Window.partitionBy(*PAIR, BUCKET, key)
+    with_fp = rows.withColumn("_slice_fp", F.min(F.when(F.col("purchased") > 0, F.col("datetime"))).over(slice_w))
+    return with_fp.groupBy(*PAIR, BUCKET, key).agg(
         F.count(F.lit(1)).alias("_rows"),
         F.count("fan_message").alias("_fan_msgs"),
         F.sum(F.coalesce(F.col("revenue"), F.lit(0))).alias("_revenue"),
@@ -58,19 +73,33 @@ def session_slices(labelled: DataFrame) -> DataFrame:
     )
 
 
-def session_aggregates(labelled: DataFrame, bucket_us: int | None = None) -> DataFrame:
-    """One row per (pair, session_seq): sums, bounds, first purchase and rows before it."""
-    bucket_us = resolve_bucket_us(labelled.sparkSession, bucket_us)
-    slices = session_slices(labelled).repartition(*PAIR)
-    session_w = Window.partitionBy(*PAIR, "session_seq")
-    fp = F.min("_fp").over(session_w)
-    slices = slices.withColumn("_session_fp", fp).withColumn("_fp_bucket", time_bucket("_session_fp", bucket_us))
-    before = (
-        F.when(F.col(BUCKET) < F.col("_fp_bucket"), F.col("_rows"))
-        .when(F.col(BUCKET) == F.col("_fp_bucket"), F.col("_before_fp"))
-        .otherwise(F.lit(0))
+def stitch_slices(slices: DataFrame, gap_us: int = SESSION_GAP_US) -> DataFrame:
+    """Number sessions over a pair's slices, in time order.
+
+    A slice starts a session when it begins after an inner gap, or when its
+    first message is more than ``gap_us`` after the previous slice's last.
+    A pair has at most (buckets + sessions) slices, so the per-pair window
+    stays small however many messages the pair has.
+    """
+    sw = Window.partitionBy(*PAIR).orderBy(BUCKET, "_local_seq")
+    prev_end = F.lag("_end").over(sw)
+    new = (F.col("_local_seq") > 0) | prev_end.isNull() | (micros_between(prev_end, F.col("_start")) > F.lit(gap_us))
+    return slices.withColumn(
+        "session_seq", F.sum(new.cast("int")).over(sw.rowsBetween(Window.unboundedPreceding, 0)).cast("int")
+    )
+
+
+def sessions_from_slices(stitched: DataFrame) -> DataFrame:
+    """One row per (pair, session_seq) from its slices, including rows before the first purchase."""
+    ordered = Window.partitionBy(*PAIR, "session_seq").orderBy(BUCKET, "_local_seq")
+    rows_before_slice = F.coalesce(
+        F.sum("_rows").over(ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
     )
-    return slices.groupBy(*PAIR, "session_seq").agg(
+    session_fp = F.min("_fp").over(Window.partitionBy(*PAIR, "session_seq"))
+    with_before = stitched.withColumn(
+        "_before_total", F.when(F.col("_fp") == session_fp, rows_before_slice + F.col("_before_fp"))
+    )
+    return with_before.groupBy(*PAIR, "session_seq").agg(
         F.sum("_revenue").alias("total_revenue"),
         F.sum("_purchases").cast("bigint").alias("num_purchases"),
         F.sum("_fan_msgs").cast("bigint").alias("message_count"),
@@ -79,7 +108,8 @@ def session_aggregates(labelled: DataFrame, bucket_us: int | None = None) -> Dat
         F.min("_fp").alias("first_purchase_time"),
         F.max("_lp").alias("last_purchase_time"),
         F.sum("_purchase_rows").cast("bigint").alias("purchase_rows"),
-        F.sum(before).cast("bigint").alias("_before"),
+        F.sum("_rows").cast("bigint").alias("row_count"),
+        F.max("_before_total").cast("bigint").alias("_before"),
     )
 
 
@@ -128,8 +158,13 @@ def add_derived_features(sessions: DataFrame, as_of: DataFrame) -> DataFrame:
 def session_table(
     log: DataFrame, bucket_us: int | None = None, gap_us: int = SESSION_GAP_US
 ) -> DataFrame:
-    """Per-session aggregates keyed by (fan_id, model_name, session_seq), unnumbered."""
-    return session_aggregates(label_sessions(clean_rows(log, bucket_us), gap_us), bucket_us)
+    """Per-session aggregates keyed by (fan_id, model_name, session_seq), unnumbered.
+
+    One scan and one wide shuffle of message rows (by pair and bucket);
+    everything after works on the much smaller slice table.
+    """
+    rows = clean_rows(log, bucket_us)
+    return sessions_from_slices(stitch_slices(session_slices(slice_rows(rows, gap_us)), gap_us))
 
 
 def conversation_features(

@@ -25,8 +25,8 @@ from pyspark.sql import types as T
 
 from chatlens.operators.clean import keep_clean_row
 from chatlens.operators.feed import chat_feed_ingest, parse_sent_at, quarantined_deliveries
-from chatlens.operators.sessions import exclusive_prefix, label_sessions
-from chatlens.operators.clean import clean_rows
+from chatlens.operators.features import session_table
+from chatlens.operators.sessions import exclusive_prefix
 from chatlens.schema import CHAT_FEED
 from chatlens.streaming.batches import BatchLog
 
@@ -65,15 +65,16 @@ SESSION_SCHEMA = SESSION_COLUMNS + ", _batch long, _attempt string"
 
 def feed_sessions(deliveries: DataFrame) -> DataFrame:
     """Per-session totals of ingested, cleaned feed messages (the batch form of the stream)."""
-    labelled = label_sessions(clean_rows(chat_feed_ingest(deliveries)))
-    return labelled.groupBy("fan_id", "model_name", "session_seq").agg(
-        F.min("datetime").alias("session_start"),
-        F.max("datetime").alias("session_end"),
-        F.count(F.lit(1)).cast("bigint").alias("messages"),
-        F.count("fan_message").cast("bigint").alias("fan_messages"),
-        F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(38,2)").alias("revenue"),
-        F.count_if(F.col("purchased") > 0).cast("bigint").alias("purchases"),
-    ).drop("session_seq")
+    return session_table(chat_feed_ingest(deliveries)).select(
+        "fan_id",
+        "model_name",
+        F.col("conversation_start").alias("session_start"),
+        F.col("conversation_end").alias("session_end"),
+        F.col("row_count").alias("messages"),
+        F.col("message_count").alias("fan_messages"),
+        F.coalesce("total_revenue", F.lit(0)).cast("decimal(38,2)").alias("revenue"),
+        F.col("purchase_rows").alias("purchases"),
+    )
 
 
 class FeedSessionsJob:
