@@ -154,3 +154,47 @@ def test_made_up_cases(spark):
     assert out["k"].life_events == MARKER
     assert out["k"].personal_details == "Short."
     assert out["k"].valid is False
+
+
+def python_latest_cache(cache: pd.DataFrame):
+    """Per key: (valid, parsed object) of the latest save (ties: greatest profile text)."""
+    latest = cache.sort_values(["cached_at", "profile"]).groupby("fan_model_id").tail(1)
+    out = {}
+    for r in latest.itertuples():
+        obj = strict_object(r.profile)
+        out[r.fan_model_id] = (valid_saved(obj), obj)
+    return out
+
+
+def test_pending_refresh_and_coverage(spark, folder):
+    from chatlens.operators.transcripts import fan_transcripts
+
+    log = read_table(spark, folder, "chat_log")
+    cache = read_table(spark, folder, "profile_cache")
+    resp = read_table(spark, folder, "llm_responses")
+    latest = python_latest_cache(cache.toPandas())
+
+    keys = {r.fan_model_id for r in fan_transcripts(log).select("fan_model_id").distinct().collect()}
+    cached = {k for k in keys if latest.get(k, (False,))[0]}
+    pending = {r.fan_model_id: r for r in profiles.pending_profile_pairs(profiles.transcript_keys(log), cache).collect()}
+    assert set(pending) == keys - cached
+    for r in pending.values():
+        assert (r.total_keys, r.cached_keys, r.pending_keys) == (len(keys), len(cached), len(keys - cached))
+
+    new = {row[0]: row for row in python_profiles(resp.toPandas()) if row[-1]}
+    want = Counter()
+    evicted = sum(1 for v, _ in latest.values() if not v)
+    for k, (ok, obj) in latest.items():
+        if ok:
+            want[(k, *[obj[f] for f in PROFILE_FIELDS], "cache", evicted)] += 1
+    for k, row in new.items():
+        if not latest.get(k, (False,))[0]:
+            want[(k, *row[1:7], "new", evicted)] += 1
+    refreshed = profiles.profile_cache_refresh(cache, profiles.profiles_from_responses(resp))
+    assert_same(Counter(tuple(norm(x) for x in r) for r in refreshed.collect()), want)
+
+    coverage = {r.field: (r.profiles, r.filled) for r in profiles.profile_field_coverage(refreshed).collect()}
+    rows = list(want.elements())
+    for i, f in enumerate(PROFILE_FIELDS):
+        filled = sum(1 for r in rows if strip(r[1 + i]) not in ("",) and strip(r[1 + i]).lower() != MARKER.lower())
+        assert coverage[f] == (len(rows), filled)
