@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chatlens.functions.text import pair_key, words
 from chatlens.functions.timecols import US_PER_DAY, micros_between, whole_days_between
-from chatlens.operators.clean import BUCKET, PAIR, clean_rows, latest_clean_time
+from chatlens.operators.clean import PAIR, clean_rows, latest_clean_time
 from chatlens.operators.features import add_derived_features, number_sessions, session_table
 from chatlens.operators.positions import attach_pair_values, with_pair_position
 from chatlens.operators.sessions import label_sessions

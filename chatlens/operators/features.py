@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatlens.functions.text import pair_key
-from chatlens.functions.timecols import US_PER_DAY, hours_between, micros_between, time_bucket, whole_days_between
-from chatlens.operators.clean import BUCKET, PAIR, clean_rows, latest_clean_time, resolve_bucket_us
-from chatlens.operators.clean import pair_bucket_window
+from chatlens.functions.timecols import US_PER_DAY, hours_between, micros_between, whole_days_between
+from chatlens.operators.clean import BUCKET, PAIR, clean_rows, latest_clean_time, pair_bucket_window
 from chatlens.operators.sessions import SESSION_GAP_US, exclusive_prefix_sum
 
 ACTIVE_DAYS = 2
