@@ -44,31 +44,42 @@ class BatchLog:
         return uuid.uuid4().hex
 
     def append(self, name: str, df: DataFrame, batch_id: int, attempt: str, partition_by: list[str] | None = None) -> None:
-        """Write ``df`` tagged with the batch and attempt as a new folder of table ``name``."""
+        """Write ``df`` tagged with the batch and attempt as a new folder of table ``name``.
+
+        ``partition_by`` columns become folders, so readers that filter on
+        them read only matching files.
+        """
         tagged = df.withColumn("_batch", F.lit(batch_id).cast("long")).withColumn("_attempt", F.lit(attempt))
         writer = tagged.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{self.root}/{name}/{batch_id}-{attempt}")
+        writer.parquet(f"{self.root}/{name}/_run={batch_id}-{attempt}")
 
     def commit(self, batch_id: int, attempt: str) -> None:
         record = self.spark.createDataFrame([(batch_id, attempt)], COMMIT_SCHEMA)
         record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/{batch_id}-{attempt}")
 
-    def read(self, name: str, schema) -> DataFrame:
-        """Committed rows of table ``name`` (empty when none)."""
+    def read(self, name: str, schema, where=None) -> DataFrame:
+        """Committed rows of table ``name`` (empty when none), optionally filtered by ``where``.
+
+        ``schema`` lists the data columns and any partition columns; a filter
+        on partition columns prunes whole folders before reading.
+        """
         try:
-            rows = (
-                self.spark.read.schema(schema)
-                .option("recursiveFileLookup", "true")
-                .parquet(f"{self.root}/{name}")
-            )
+            rows = self.spark.read.schema(schema).parquet(f"{self.root}/{name}")
         except AnalysisException:
-            return self.spark.createDataFrame([], schema)
-        return rows.join(self.commits(), ["_batch", "_attempt"], "left_semi")
+            return self.spark.createDataFrame([], schema).drop("_run")
+        if where is not None:
+            rows = rows.filter(where)
+        return rows.join(self.commits(), ["_batch", "_attempt"], "left_semi").drop("_run")
 
     def latest(self, name: str, schema) -> DataFrame:
-        """Rows of table ``name`` written by the newest committed batch that wrote it."""
-        rows = self.read(name, schema)
-        newest = rows.agg(F.max("_batch").alias("_batch"))
-        return rows.join(F.broadcast(newest), "_batch", "left_semi")
+        """Rows of table ``name`` from the newest committed batch; only that batch's folder is read.
+
+        Every batch of a job rewrites such a table whole, so the newest commit holds all of it.
+        """
+        newest = self.commits().orderBy(F.desc("_batch")).first()
+        if newest is None:
+            return self.spark.createDataFrame([], schema).drop("_run")
+        run = f"{newest['_batch']}-{newest['_attempt']}"
+        return self.read(name, schema, F.col("_run") == run)

@@ -34,7 +34,15 @@ LATE_AFTER_US = 48 * 3_600_000_000
 BIG_PURCHASE = 100.0
 
 TAGS = [T.StructField("_batch", T.LongType()), T.StructField("_attempt", T.StringType())]
-DELIVERY_SCHEMA = T.StructType(CHAT_FEED.fields + TAGS)
+RUN = [T.StructField("_run", T.StringType())]
+PAIR_BUCKETS = 256
+DELIVERY_SCHEMA = T.StructType(CHAT_FEED.fields + TAGS + RUN + [T.StructField("_pb", T.IntegerType())])
+DAY_DELIVERY_SCHEMA = T.StructType(CHAT_FEED.fields + TAGS + RUN + [T.StructField("_day", T.DateType())])
+
+
+def pair_bucket(buckets: int = PAIR_BUCKETS) -> F.Column:
+    """Hash bucket of the delivery's pair, the partition key of the sessions job's delivery log."""
+    return F.pmod(F.xxhash64("fan_id", "model_name"), F.lit(buckets)).cast("int")
 
 
 def read_feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -87,25 +95,33 @@ class FeedSessionsJob:
         if self.log.is_committed(batch_id):
             return
         attempt = self.log.new_attempt()
-        self.log.append("deliveries", batch, batch_id, attempt)
-        self.log.append("quarantine", quarantined_deliveries(batch), batch_id, attempt)
+        batch = batch.withColumn("_pb", pair_bucket()).persist()
+        buckets = [r._pb for r in batch.select("_pb").distinct().collect()]  # at most PAIR_BUCKETS values
+        self.log.append("quarantine", quarantined_deliveries(batch.drop("_pb")), batch_id, attempt)
         touched = (
             batch.filter(F.col("fan_id").isNotNull() & F.col("model_name").isNotNull())
             .select("fan_id", "model_name")
             .distinct()
         )
-        earlier = self.log.read("deliveries", DELIVERY_SCHEMA).drop("_batch", "_attempt")
-        history = earlier.unionByName(batch).join(touched, ["fan_id", "model_name"], "left_semi")
+        earlier = self.log.read("deliveries", DELIVERY_SCHEMA, F.col("_pb").isin(buckets))
+        history = (
+            earlier.drop("_batch", "_attempt")
+            .unionByName(batch)
+            .join(touched, ["fan_id", "model_name"], "left_semi")
+            .drop("_pb")
+        )
         redone = feed_sessions(history)
         kept = self.sessions().join(touched, ["fan_id", "model_name"], "left_anti")
         self.log.append("sessions", kept.unionByName(redone), batch_id, attempt)
+        self.log.append("deliveries", batch, batch_id, attempt, partition_by=["_pb"])
         self.log.commit(batch_id, attempt)
+        batch.unpersist()
 
     def sessions(self) -> DataFrame:
-        return self.log.latest("sessions", SESSION_SCHEMA).drop("_batch", "_attempt")
+        return self.log.latest("sessions", SESSION_SCHEMA + ", _run string").drop("_batch", "_attempt")
 
     def quarantined(self) -> DataFrame:
-        schema = T.StructType(CHAT_FEED.fields + [T.StructField("reason", T.StringType())] + TAGS)
+        schema = T.StructType(CHAT_FEED.fields + [T.StructField("reason", T.StringType())] + TAGS + RUN)
         return self.log.read("quarantine", schema).drop("_batch", "_attempt").dropDuplicates(["delivery_id"])
 
 
@@ -137,24 +153,29 @@ class DailyActivePairsJob:
         if self.log.is_committed(batch_id):
             return
         attempt = self.log.new_attempt()
-        self.log.append("deliveries", batch, batch_id, attempt)
-        touched_seqs = batch.select("seq").distinct()
-        earlier = self.log.read("deliveries", DELIVERY_SCHEMA).drop("_batch", "_attempt")
-        all_deliveries = earlier.unionByName(batch)
-        affected_msgs = chat_feed_ingest(all_deliveries.join(touched_seqs, "seq", "left_semi"))
-        groups = affected_msgs.select("model_name", F.to_date("datetime").alias("day")).distinct()
+        batch = batch.withColumn("_day", F.to_date(parse_sent_at("sent_at"))).persist()
+        days = [r._day for r in batch.select("_day").distinct().collect()]  # one per send day in the batch
+        earlier = self.log.read("deliveries", DAY_DELIVERY_SCHEMA, F.col("_day").isin(days))
+        all_deliveries = earlier.drop("_batch", "_attempt").unionByName(batch)
+        groups = (
+            chat_feed_ingest(batch.drop("_day"))
+            .select("model_name", F.to_date("datetime").alias("day"))
+            .distinct()
+        )
         group_rows = chat_feed_ingest(
-            all_deliveries.withColumn("day", F.to_date(parse_sent_at("sent_at")))
-            .join(groups, ["model_name", "day"], "left_semi")
-            .drop("day")
+            all_deliveries.join(groups.withColumnRenamed("day", "_day"), ["model_name", "_day"], "left_semi").drop("_day")
         )
         redone = daily_active_pairs(group_rows)
         kept = self.result().join(groups, ["model_name", "day"], "left_anti")
         self.log.append("daily", kept.unionByName(redone), batch_id, attempt)
+        self.log.append("deliveries", batch, batch_id, attempt, partition_by=["_day"])
         self.log.commit(batch_id, attempt)
+        batch.unpersist()
 
     def result(self) -> DataFrame:
-        return self.log.latest("daily", DAILY_COLUMNS + ", _batch long, _attempt string").drop("_batch", "_attempt")
+        return self.log.latest("daily", DAILY_COLUMNS + ", _batch long, _attempt string, _run string").drop(
+            "_batch", "_attempt"
+        )
 
 
 # ------------------------------------------------------------ hourly revenue
@@ -201,8 +222,8 @@ class HourlyRevenueJob:
         if self.log.is_committed(batch_id):
             return
         attempt = self.log.new_attempt()
-        accepted_before = self.log.read("accepted", "seq long, _sent timestamp_ntz, _batch long, _attempt string")
-        late_before = self.log.read("late", "delivery_id long, _sent timestamp_ntz, _batch long, _attempt string")
+        accepted_before = self.log.read("accepted", "seq long, _sent timestamp_ntz, _batch long, _attempt string, _run string")
+        late_before = self.log.read("late", "delivery_id long, _sent timestamp_ntz, _batch long, _attempt string, _run string")
         prior = accepted_before.select("_sent").unionByName(late_before.select("_sent")).agg(F.max("_sent")).first()[0]
         judged = arrival_order_acceptance(batch, prior).persist()
         late = judged.filter("_late")
@@ -226,10 +247,12 @@ class HourlyRevenueJob:
         judged.unpersist()
 
     def result(self) -> DataFrame:
-        return self.log.latest("hourly", HOURLY_COLUMNS + ", _batch long, _attempt string").drop("_batch", "_attempt")
+        return self.log.latest("hourly", HOURLY_COLUMNS + ", _batch long, _attempt string, _run string").drop(
+            "_batch", "_attempt"
+        )
 
     def late_count(self) -> int:
-        return self.log.read("late", "delivery_id long, _sent timestamp_ntz, _batch long, _attempt string").count()
+        return self.log.read("late", "delivery_id long, _sent timestamp_ntz, _batch long, _attempt string, _run string").count()
 
 
 # ------------------------------------------------------------------ alerts
@@ -249,7 +272,7 @@ class BigPurchaseAlertsJob:
         if self.log.is_committed(batch_id):
             return
         attempt = self.log.new_attempt()
-        seen = self.log.read("judged", "seq long, _batch long, _attempt string").select("seq")
+        seen = self.log.read("judged", "seq long, _batch long, _attempt string, _run string").select("seq")
         usable = batch.withColumn("sent_time", parse_sent_at("sent_at")).filter(F.col("sent_time").isNotNull())
         first = (
             usable.withColumn("_rn", F.row_number().over(Window.partitionBy("seq").orderBy("received_at", "delivery_id")))
@@ -263,4 +286,6 @@ class BigPurchaseAlertsJob:
         self.log.commit(batch_id, attempt)
 
     def alerts(self) -> DataFrame:
-        return self.log.read("alerts", ALERT_COLUMNS + ", _batch long, _attempt string").drop("_batch", "_attempt")
+        return self.log.read("alerts", ALERT_COLUMNS + ", _batch long, _attempt string, _run string").drop(
+            "_batch", "_attempt"
+        )
