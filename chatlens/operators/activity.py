@@ -85,6 +85,7 @@ def unnumbered_sessions(log: DataFrame, bucket_us: int | None = None) -> DataFra
 
 
 def pair_totals(log: DataFrame, bucket_us: int | None = None) -> DataFrame:
+    """Per pair: sessions, revenue, purchases, fan messages and hours summed over its sessions, last activity."""
     return pair_totals_from_sessions(unnumbered_sessions(log, bucket_us))
 
 

@@ -329,18 +329,22 @@ def _stream(spark: SparkSession, folder: str, job_class, name: str):
 
 
 def feed_sessions_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the feed and return the current per-session totals."""
     return _stream(spark, folder, feed_streams.FeedSessionsJob, "feed-sessions").sessions()
 
 
 def feed_daily_active_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the feed and return active pairs and messages per account and day."""
     return _stream(spark, folder, feed_streams.DailyActivePairsJob, "feed-daily").result()
 
 
 def feed_hourly_revenue_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the feed in arrival order and return hourly revenue per account, late deliveries dropped."""
     return _stream(spark, folder, feed_streams.HourlyRevenueJob, "feed-hourly").result()
 
 
 def big_purchase_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the feed and return one alert per message first delivered as a purchase of 100 or more."""
     return _stream(spark, folder, feed_streams.BigPurchaseAlertsJob, "feed-alerts").alerts()
 
 
