@@ -41,16 +41,12 @@ def stage_rows(log: DataFrame) -> DataFrame:
     )
 
 
-def cleaned_pairs(log: DataFrame) -> DataFrame:
-    """Distinct pairs with at least one row kept by cleaning."""
-    return log.filter(keep_clean_row()).select(*PAIR).distinct()
-
-
 def pair_bucket_bounds(log: DataFrame, bucket_us: int | None = None) -> DataFrame:
     """(pair, bucket) keys of stage rows with their pair's A, Z, F and L times.
 
     A and Z are the first and last message, F and L the first and last sale.
-    Only pairs with a cleaned row appear.
+    Only pairs with a cleaned row appear.  One pruned scan with partial
+    aggregation computes the bounds and whether the pair has a cleaned row.
     """
     per_bucket = (
         with_bucket(stage_rows(log), bucket_us)
@@ -60,6 +56,7 @@ def pair_bucket_bounds(log: DataFrame, bucket_us: int | None = None) -> DataFram
             F.max("datetime").alias("_z"),
             F.min(F.when(is_sale(), F.col("datetime"))).alias("_f"),
             F.max(F.when(is_sale(), F.col("datetime"))).alias("_l"),
+            F.max(keep_clean_row()).alias("_clean"),
         )
     )
     per_pair = (
@@ -69,8 +66,10 @@ def pair_bucket_bounds(log: DataFrame, bucket_us: int | None = None) -> DataFram
             F.max("_z").alias("last_message"),
             F.min("_f").alias("first_sale"),
             F.max("_l").alias("last_sale"),
+            F.max("_clean").alias("_clean"),
         )
-        .join(cleaned_pairs(log), PAIR, "left_semi")
+        .filter("_clean")
+        .drop("_clean")
     )
     return per_bucket.select(*PAIR, BUCKET).join(per_pair, PAIR)
 
@@ -139,8 +138,9 @@ def pair_sale_bounds(log: DataFrame, bucket_us: int | None = None) -> DataFrame:
         F.max(F.when(is_sale(), F.col("datetime"))).alias("last_sale"),
         F.count_if(is_sale()).alias("sale_rows"),
         F.count_if(F.col("purchased") > 0).alias("paid_rows"),
+        F.max(keep_clean_row()).alias("_clean"),
     )
-    return per_pair.join(cleaned_pairs(log), PAIR, "left_semi")
+    return per_pair.filter("_clean").drop("_clean")
 
 
 def stage_metrics(log: DataFrame, bucket_us: int | None = None) -> DataFrame:
