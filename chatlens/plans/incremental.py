@@ -27,12 +27,19 @@ from chatlens.schema import CHAT_LOG
 from chatlens.sources import versions
 
 
+def _write_history(history: DataFrame, folder: str) -> None:
+    history.write.parquet(f"{folder}/history")
+
+
+def _read_history(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(CHAT_LOG).parquet(f"{folder}/history")
+
+
 def initialize(spark: SparkSession, root: str, log: DataFrame) -> None:
     """Create version 0 from a full history."""
-    history = log.select(*CHAT_LOG_COLUMNS).dropDuplicates(["seq"])
     folder, attempt = versions.begin(root, 0)
-    history.write.parquet(f"{folder}/history")
-    session_table(spark.read.schema(CHAT_LOG).parquet(f"{folder}/history")).write.parquet(f"{folder}/sessions")
+    _write_history(log.select(*CHAT_LOG_COLUMNS).dropDuplicates(["seq"]), folder)
+    session_table(_read_history(spark, folder)).write.parquet(f"{folder}/sessions")
     versions.commit(spark, root, 0, attempt)
 
 
@@ -42,16 +49,17 @@ def refresh(spark: SparkSession, root: str, updates: DataFrame) -> DataFrame:
     if current is None:
         raise ValueError(f"no committed state under {root}; call initialize first")
     version, folder = current
-    history = spark.read.schema(CHAT_LOG).parquet(f"{folder}/history")
-    sessions = spark.read.parquet(f"{folder}/sessions")
+    new_folder, attempt = versions.begin(root, version + 1)
 
-    touched = changed_pairs(history, updates)
-    merged = chat_log_merge(history, updates)
-    redone = session_table(merged.join(touched, PAIR, "left_semi"))
-    kept = sessions.join(touched, PAIR, "left_anti")
+    updates.select(*CHAT_LOG_COLUMNS).write.parquet(f"{new_folder}/updates")
+    updates = spark.read.schema(CHAT_LOG).parquet(f"{new_folder}/updates")
+    history = _read_history(spark, folder)
+    changed_pairs(history, updates).write.parquet(f"{new_folder}/touched")
+    touched = spark.read.parquet(f"{new_folder}/touched")
 
-    new_folder, attempt = versions.begin(root, version + 1)
-    merged.write.parquet(f"{new_folder}/history")
+    _write_history(chat_log_merge(history, updates), new_folder)
+    redone = session_table(_read_history(spark, new_folder).join(touched, PAIR, "left_semi"))
+    kept = spark.read.parquet(f"{folder}/sessions").join(touched, PAIR, "left_anti")
     kept.unionByName(redone).write.parquet(f"{new_folder}/sessions")
     versions.commit(spark, root, version + 1, attempt)
     return features_at(spark, root)
@@ -60,9 +68,10 @@ def refresh(spark: SparkSession, root: str, updates: DataFrame) -> DataFrame:
 def features_at(spark: SparkSession, root: str) -> DataFrame:
     """The 15-column feature table of the latest committed version."""
     _, folder = versions.latest(spark, root)
-    history = spark.read.schema(CHAT_LOG).parquet(f"{folder}/history")
     sessions = spark.read.parquet(f"{folder}/sessions")
-    return add_derived_features(number_sessions(sessions), latest_clean_time(history)).select(*FEATURE_COLUMNS)
+    return add_derived_features(number_sessions(sessions), latest_clean_time(_read_history(spark, folder))).select(
+        *FEATURE_COLUMNS
+    )
 
 
 def touched_pair_count(history: DataFrame, updates: DataFrame) -> int:

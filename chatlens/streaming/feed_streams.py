@@ -35,7 +35,7 @@ BIG_PURCHASE = 100.0
 
 TAGS = [T.StructField("_batch", T.LongType()), T.StructField("_attempt", T.StringType())]
 RUN = [T.StructField("_run", T.StringType())]
-PAIR_BUCKETS = 256
+PAIR_BUCKETS = 64
 DELIVERY_SCHEMA = T.StructType(CHAT_FEED.fields + TAGS + RUN + [T.StructField("_pb", T.IntegerType())])
 DAY_DELIVERY_SCHEMA = T.StructType(CHAT_FEED.fields + TAGS + RUN + [T.StructField("_day", T.DateType())])
 
@@ -113,7 +113,8 @@ class FeedSessionsJob:
         redone = feed_sessions(history)
         kept = self.sessions().join(touched, ["fan_id", "model_name"], "left_anti")
         self.log.append("sessions", kept.unionByName(redone), batch_id, attempt)
-        self.log.append("deliveries", batch, batch_id, attempt, partition_by=["_pb"])
+        # One file per touched bucket: the micro-batch is small, so this shuffle is cheap.
+        self.log.append("deliveries", batch.repartition("_pb"), batch_id, attempt, partition_by=["_pb"])
         self.log.commit(batch_id, attempt)
         batch.unpersist()
 
@@ -168,7 +169,7 @@ class DailyActivePairsJob:
         redone = daily_active_pairs(group_rows)
         kept = self.result().join(groups, ["model_name", "day"], "left_anti")
         self.log.append("daily", kept.unionByName(redone), batch_id, attempt)
-        self.log.append("deliveries", batch, batch_id, attempt, partition_by=["_day"])
+        self.log.append("deliveries", batch.repartition("_day"), batch_id, attempt, partition_by=["_day"])
         self.log.commit(batch_id, attempt)
         batch.unpersist()
 
