@@ -117,22 +117,17 @@ def transcript_chunks(
     budget = chunk_budget(limit, output, overhead_tokens)
     width = int(budget * CHARS_PER_SLICE_TOKEN)
     text = F.col("full_conversation")
-    length = F.char_length(text)
-    n_slices = F.when(estimate_tokens(text) <= budget, F.lit(1)).otherwise(
-        F.greatest(F.ceil(length / F.lit(width)), F.lit(1)).cast("int")
+    # A long text is cut by one linear regex pass into runs of ``width``
+    # characters (the last shorter); the slices live in one array, whose total
+    # size is the text's, and only then become rows.
+    slices = F.when(estimate_tokens(text) <= budget, F.array(text)).otherwise(
+        F.regexp_extract_all(text, F.lit(f"(?s).{{1,{width}}}"), 0)
     )
-    whole = estimate_tokens(text) <= budget
-    exploded = transcripts.select(
-        "fan_model_id",
-        *PAIR,
-        text,
-        whole.alias("_whole"),
-        F.posexplode(F.sequence(F.lit(0), n_slices - 1)).alias("chunk_index", "_i"),
+    chunks = transcripts.select(
+        "fan_model_id", *PAIR, F.posexplode(slices).alias("chunk_index", "chunk")
+    ).select("fan_model_id", *PAIR, F.col("chunk_index").cast("int"), "chunk").withColumn(
+        "chars", F.char_length("chunk").cast("bigint")
     )
-    chunk = F.when(F.col("_whole"), text).otherwise(F.substring(text, F.col("_i") * width + 1, width))
-    chunks = exploded.select(
-        "fan_model_id", *PAIR, F.col("chunk_index").cast("int"), chunk.alias("chunk")
-    ).withColumn("chars", F.char_length("chunk").cast("bigint"))
     too_big = (
         F.floor((F.col("chars") + F.lit(overhead_chars)) / F.lit(CHARS_PER_TOKEN)) + F.lit(output) > F.lit(limit)
     )
