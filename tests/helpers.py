@@ -40,7 +40,27 @@ def duck_rows_from(sql: str, tables: dict):
     return Counter(tuple(norm(x) for x in r) for r in con.execute(sql).fetchall())
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=2e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _coarse(v):
+    if isinstance(v, float):
+        return round(v, 3)
+    if isinstance(v, tuple):
+        return tuple(_coarse(x) for x in v)
+    return v
+
+
 def assert_same(got: Counter, want: Counter):
-    only_got = list((got - want).elements())[:5]
-    only_want = list((want - got).elements())[:5]
-    assert got == want, f"only in Spark: {only_got}\nonly in DuckDB: {only_want}"
+    """Equal multisets of rows; floats that differ only in the last rounded digit still match."""
+    if got == want:
+        return
+    only_got = sorted((got - want).elements(), key=lambda r: repr(_coarse(r)))
+    only_want = sorted((want - got).elements(), key=lambda r: repr(_coarse(r)))
+    close = len(only_got) == len(only_want) and all(_close(a, b) for a, b in zip(only_got, only_want))
+    assert close, f"only in Spark: {only_got[:5]}\nonly in DuckDB: {only_want[:5]}"
