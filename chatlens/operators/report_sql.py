@@ -207,7 +207,7 @@ GROUP BY s.stage"""
 
 CLUSTER_SUMMARY_SQL = "WITH " + CLUSTER_CTE + """
 SELECT cluster_id, count(*)::BIGINT AS stages, count(DISTINCT (fan_id, model_name))::BIGINT AS pairs,
-  avg(total_revenue::DOUBLE) AS avg_revenue, avg(total_purchases::DOUBLE) AS avg_purchases,
+  avg(total_revenue)::DOUBLE AS avg_revenue, avg(total_purchases::DOUBLE) AS avg_purchases,
   avg(total_messages::DOUBLE) AS avg_messages, avg(total_hours) AS avg_hours
 FROM clustered JOIN pair_totals USING (fan_id, model_name) GROUP BY cluster_id"""
 
