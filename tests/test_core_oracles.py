@@ -1,4 +1,6 @@
-"""Core queries against DuckDB statements of the same results, at sf0.01."""
+"""Queries against DuckDB statements of the same results, at sf0.01 and on the table copy with odd rows."""
+
+import os
 
 import pytest
 
@@ -57,7 +59,11 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_duckdb(spark, sf001, name, sql):
-    got = rows_of(getattr(jobs, name)(spark, sf001))
-    assert_same(got, duck_rows(sql, sf001, TABLES))
+def test_matches_duckdb(spark, data_root, scale, name, sql):
+    folder = os.path.join(data_root, scale)
+    if not os.path.isdir(folder):
+        pytest.skip(f"{folder} is absent")
+    got = rows_of(getattr(jobs, name)(spark, folder))
+    assert_same(got, duck_rows(sql, folder, TABLES))
