@@ -227,3 +227,20 @@ def test_bucket_width_from_session_setting(spark, log):
         assert rows_of(features.conversation_features(log)) == base
     finally:
         spark.conf.unset("chatlens.bucket.minutes")
+
+
+def test_feed_ingest_writes_quarantine_and_merge_is_idempotent(spark, sf001, log):
+    from chatlens.operators.feed import chat_feed_ingest
+    from chatlens.plans import feed_job
+    from chatlens.session import scratch_path
+
+    out = scratch_path(spark, "test-ingest")
+    counts = feed_job.ingest(spark, sf001, out)
+    feed = read_table(spark, sf001, "chat_feed")
+    unusable = feed.count() - feed.join(spark.read.parquet(f"{out}/quarantine").select("delivery_id"), "delivery_id", "left_anti").count()
+    assert sum(counts.values()) == unusable and unusable > 0
+    updates = spark.read.parquet(f"{out}/messages")
+    root = scratch_path(spark, "test-merge")
+    first = rows_of(feed_job.merge_history(spark, root, updates, base=log))
+    second = rows_of(feed_job.merge_history(spark, root, chat_feed_ingest(feed)))
+    assert first == second
