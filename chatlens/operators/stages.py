@@ -143,19 +143,39 @@ def pair_sale_bounds(log: DataFrame, bucket_us: int | None = None) -> DataFrame:
     return per_pair.filter("_clean").drop("_clean")
 
 
+def stage_summaries(log: DataFrame, bucket_us: int | None = None) -> DataFrame:
+    """One row per non-empty stage: bounds and text length, without building the text.
+
+    A stage text joins its messages with single spaces, so its length is the
+    sum of the message lengths plus one per gap between messages.
+    """
+    start, end = stage_bounds()
+    rows = staged_rows(log, bucket_us).withColumn("_len", F.char_length(stage_message()))
+    return rows.groupBy(*PAIR, "stage").agg(
+        F.first(start).alias("start_time"),
+        F.first(end).alias("end_time"),
+        (F.sum("_len") + F.count(F.lit(1)) - 1).cast("bigint").alias("chars"),
+    ).select(pair_key().alias("fan_model_id"), *PAIR, F.col("stage").cast("int"), "start_time", "end_time", "chars")
+
+
 def stage_metrics(log: DataFrame, bucket_us: int | None = None) -> DataFrame:
-    """Per stage number: stage rows, pairs, mean text length, revenue, paid rows and offers."""
-    rows = staged_rows(log, bucket_us)
-    money = rows.groupBy("stage").agg(
-        F.sum(F.coalesce(F.col("revenue"), F.lit(0))).cast("decimal(38,2)").alias("revenue"),
-        F.count_if(F.col("purchased") > 0).alias("paid_rows"),
-        F.count_if(is_sale()).alias("offers"),
-    )
-    stages = stage_conversations(log, bucket_us).groupBy("stage").agg(
-        F.count(F.lit(1)).alias("stages"),
-        F.count_distinct("fan_id", "model_name").alias("pairs"),
-        F.avg(F.char_length("text")).alias("avg_chars"),
-    )
-    return stages.join(money, "stage").select(
-        "stage", "stages", "pairs", "avg_chars", "revenue", "paid_rows", "offers"
+    """Per stage number: stage rows, pairs, mean text length, revenue, paid rows and offers.
+
+    One pass over the staged rows: text lengths come from message lengths, so
+    no stage text is built.
+    """
+    rows = staged_rows(log, bucket_us).withColumn("_len", F.char_length(stage_message()))
+    per_stage = rows.groupBy(*PAIR, "stage").agg(
+        (F.sum("_len") + F.count(F.lit(1)) - 1).alias("_chars"),
+        F.sum(F.coalesce(F.col("revenue"), F.lit(0))).alias("_rev"),
+        F.count_if(F.col("purchased") > 0).alias("_paid"),
+        F.count_if(is_sale()).alias("_offers"),
     )
+    return per_stage.groupBy("stage").agg(
+        F.count(F.lit(1)).cast("bigint").alias("stages"),
+        F.count(F.lit(1)).cast("bigint").alias("pairs"),
+        F.avg("_chars").alias("avg_chars"),
+        F.sum("_rev").cast("decimal(38,2)").alias("revenue"),
+        F.sum("_paid").cast("bigint").alias("paid_rows"),
+        F.sum("_offers").cast("bigint").alias("offers"),
+    ).select(F.col("stage").cast("int"), "stages", "pairs", "avg_chars", "revenue", "paid_rows", "offers")

@@ -165,7 +165,8 @@ def approx_top_words(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _clustered(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.label_stages(stages.stage_conversations(_log(spark, folder)))
+    """Stages with stand-in labels from their text length (computed without building the texts)."""
+    return reports.label_stages(stages.stage_summaries(_log(spark, folder)))
 
 
 def cluster_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -182,7 +183,12 @@ def cluster_ranking(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cluster_top_words(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.cluster_top_words(_clustered(spark, folder), read_table(spark, folder, "stop_words"))
+    log = _log(spark, folder)
+    return reports.cluster_top_words(
+        reports.label_stages(stages.stage_summaries(log)),
+        read_table(spark, folder, "stop_words"),
+        staged_rows=stages.staged_rows(log),
+    )
 
 
 def cluster_stage_mix(spark: SparkSession, folder: str) -> DataFrame:
