@@ -107,15 +107,15 @@ def stage_bounds() -> tuple[Column, Column]:
     return start, end
 
 
-def stage_conversations(log: DataFrame, bucket_us: int | None = None) -> DataFrame:
-    """One row per non-empty stage of every cleaned pair, with its text.
+def stage_texts(staged: DataFrame) -> DataFrame:
+    """Stage rows (bounds and text) from staged message rows.
 
     Text joins each row's message (fan text, space, reply, trimmed) with
     single spaces in (datetime, seq) order; empty messages still add a
-    separator.
+    separator.  Texts are joined per bucket first, then across buckets.
     """
     start, end = stage_bounds()
-    rows = staged_rows(log, bucket_us).withColumn("_msg", stage_message())
+    rows = staged.withColumn("_msg", stage_message())
     per_bucket = rows.groupBy(*PAIR, "stage", BUCKET).agg(
         F.first(start).alias("start_time"),
         F.first(end).alias("end_time"),
@@ -128,6 +128,11 @@ def stage_conversations(log: DataFrame, bucket_us: int | None = None) -> DataFra
     ).select(pair_key().alias("fan_model_id"), *PAIR, F.col("stage").cast("int"), "start_time", "end_time", "text")
 
 
+def stage_conversations(log: DataFrame, bucket_us: int | None = None) -> DataFrame:
+    """One row per non-empty stage of every cleaned pair, with its text."""
+    return stage_texts(staged_rows(log, bucket_us))
+
+
 def pair_sale_bounds(log: DataFrame, bucket_us: int | None = None) -> DataFrame:
     """Per cleaned pair: first/last message, first/last priced offer, offer and paid row counts."""
     rows = drop_repeated_seq(with_bucket(stage_rows(log), bucket_us))

@@ -210,7 +210,7 @@ def stage_profile_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stratified_stage_sample(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.stratified_stage_sample(stages.stage_conversations(_log(spark, folder)))
+    return reports.stratified_stage_sample_from_rows(stages.staged_rows(_log(spark, folder)))
 
 
 def _responses(spark: SparkSession, folder: str) -> DataFrame:

@@ -244,3 +244,8 @@ def test_feed_ingest_writes_quarantine_and_merge_is_idempotent(spark, sf001, log
     first = rows_of(feed_job.merge_history(spark, root, updates, base=log))
     second = rows_of(feed_job.merge_history(spark, root, chat_feed_ingest(feed)))
     assert first == second
+
+
+def test_sample_from_rows_equals_sample_of_stages(log):
+    full = rows_of(reports.stratified_stage_sample(stages.stage_conversations(log)))
+    assert rows_of(reports.stratified_stage_sample_from_rows(stages.staged_rows(log))) == full
