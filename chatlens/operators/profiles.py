@@ -17,7 +17,6 @@ from chatlens.functions.profile_json import (
     PROFILE_FIELDS,
     field_acceptable,
     field_string,
-    field_type,
     fields_usable,
     json_object,
     profile_valid,
@@ -235,15 +234,3 @@ def profile_field_coverage(profiles: DataFrame, fields: list[str] = PROFILE_FIEL
         .drop("_o")
     )
 
-
-__all__ = [
-    "parsed_responses",
-    "chunk_outcomes",
-    "token_cost_report",
-    "profiles_from_responses",
-    "cache_validation",
-    "pending_profile_pairs",
-    "profile_cache_refresh",
-    "profile_field_coverage",
-    "field_type",
-]
