@@ -40,6 +40,14 @@ DELIVERY_SCHEMA = T.StructType(CHAT_FEED.fields + TAGS + RUN + [T.StructField("_
 DAY_DELIVERY_SCHEMA = T.StructType(CHAT_FEED.fields + TAGS + RUN + [T.StructField("_day", T.DateType())])
 
 
+SEQ_BUCKETS = 64
+
+
+def seq_bucket(buckets: int = SEQ_BUCKETS) -> F.Column:
+    """Bucket of a message id, the partition key of the logs of already-seen messages."""
+    return F.pmod(F.col("seq"), F.lit(buckets)).cast("int")
+
+
 def pair_bucket(buckets: int = PAIR_BUCKETS) -> F.Column:
     """Hash bucket of the delivery's pair, the partition key of the sessions job's delivery log."""
     return F.pmod(F.xxhash64("fan_id", "model_name"), F.lit(buckets)).cast("int")
@@ -223,10 +231,13 @@ class HourlyRevenueJob:
         if self.log.is_committed(batch_id):
             return
         attempt = self.log.new_attempt()
-        accepted_before = self.log.read("accepted", "seq long, _sent timestamp_ntz, _batch long, _attempt string, _run string")
-        late_before = self.log.read("late", "delivery_id long, _sent timestamp_ntz, _batch long, _attempt string, _run string")
-        prior = accepted_before.select("_sent").unionByName(late_before.select("_sent")).agg(F.max("_sent")).first()[0]
-        judged = arrival_order_acceptance(batch, prior).persist()
+        state = self.log.latest("state", "max_sent timestamp_ntz, _batch long, _attempt string, _run string").first()
+        prior = state.max_sent if state is not None else None
+        judged = arrival_order_acceptance(batch, prior).withColumn("_sb", seq_bucket()).persist()
+        buckets = [r._sb for r in judged.select("_sb").distinct().collect()]  # at most SEQ_BUCKETS values
+        accepted_before = self.log.read(
+            "accepted", "seq long, _batch long, _attempt string, _run string, _sb int", F.col("_sb").isin(buckets)
+        )
         late = judged.filter("_late")
         first = (
             judged.filter(~F.col("_late"))
@@ -234,8 +245,13 @@ class HourlyRevenueJob:
             .filter(F.col("_rn") == 1)
             .join(accepted_before.select("seq"), "seq", "left_anti")
         )
+        newest = judged.agg(F.max("_sent").alias("max_sent")).first().max_sent
+        running = max(x for x in (prior, newest) if x is not None) if (prior or newest) else None
         self.log.append("late", late.select("delivery_id", "_sent"), batch_id, attempt)
-        self.log.append("accepted", first.select("seq", "_sent"), batch_id, attempt)
+        self.log.append("accepted", first.select("seq", "_sb").repartition("_sb"), batch_id, attempt, partition_by=["_sb"])
+        self.log.append(
+            "state", self.spark.createDataFrame([(running,)], "max_sent timestamp_ntz"), batch_id, attempt
+        )
         delta = hourly_totals(first)
         merged = (
             self.result()
@@ -273,8 +289,16 @@ class BigPurchaseAlertsJob:
         if self.log.is_committed(batch_id):
             return
         attempt = self.log.new_attempt()
-        seen = self.log.read("judged", "seq long, _batch long, _attempt string, _run string").select("seq")
-        usable = batch.withColumn("sent_time", parse_sent_at("sent_at")).filter(F.col("sent_time").isNotNull())
+        usable = (
+            batch.withColumn("sent_time", parse_sent_at("sent_at"))
+            .filter(F.col("sent_time").isNotNull())
+            .withColumn("_sb", seq_bucket())
+            .persist()
+        )
+        buckets = [r._sb for r in usable.select("_sb").distinct().collect()]  # at most SEQ_BUCKETS values
+        seen = self.log.read(
+            "judged", "seq long, _batch long, _attempt string, _run string, _sb int", F.col("_sb").isin(buckets)
+        ).select("seq")
         first = (
             usable.withColumn("_rn", F.row_number().over(Window.partitionBy("seq").orderBy("received_at", "delivery_id")))
             .filter(F.col("_rn") == 1)
@@ -282,9 +306,10 @@ class BigPurchaseAlertsJob:
         )
         big = F.coalesce(F.col("purchased"), F.lit(False)) & ~F.isnan("revenue") & (F.col("revenue") >= self.threshold)
         alerts = first.filter(big).select("seq", "delivery_id", "fan_id", "model_name", "sent_time", "received_at", "revenue")
-        self.log.append("judged", first.select("seq"), batch_id, attempt)
+        self.log.append("judged", first.select("seq", "_sb").repartition("_sb"), batch_id, attempt, partition_by=["_sb"])
         self.log.append("alerts", alerts, batch_id, attempt)
         self.log.commit(batch_id, attempt)
+        usable.unpersist()
 
     def alerts(self) -> DataFrame:
         return self.log.read("alerts", ALERT_COLUMNS + ", _batch long, _attempt string, _run string").drop(
