@@ -45,7 +45,7 @@ def _lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
 def _shingles(points: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Names of all shingles of the given lines, repeated ones included."""
     every = windows(mix(points.astype(np.uint64)), SHINGLE_CHARS)
-    size = end - start - SHINGLE_CHARS + 1
+    size = np.maximum(end - start - SHINGLE_CHARS + 1, 0)
     first = np.r_[0, np.cumsum(size)]
     at = np.repeat(start - first[:-1], size) + np.arange(first[-1])
     return every[at], first
@@ -106,17 +106,6 @@ def _named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _with_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for whole in batches:
-        for batch in bounded(whole, most=_BATCH_BYTES):
-            points, start, end, _, _ = _lines(batch["text"])
-            long = end - start >= MIN_LINE_CHARS
-            start, end = start[long], end[long]
-            name, at = np.unique(names_of_spans(points, start, end), return_index=True)
-            texts = [points[s:e].tobytes().decode("utf-32-le", "surrogatepass") for s, e in zip(start[at], end[at])]
-            yield pa.RecordBatch.from_arrays([pa.array(name.view(np.int64)), pa.array(texts, pa.string())], names=["line", "text"])
-
-
 def _sets(texts: pa.Array) -> list[np.ndarray]:
     points, start, end, _, _ = _lines(texts)
     every, first = _shingles(points, start, end)
@@ -136,17 +125,26 @@ def _confirm(percent: int):
     return confirm
 
 
-def similar_lines(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
+def similar_lines(docs: DataFrame, lines: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """Groups of different lines with at least ``percent`` of their character shingles in common.
 
-    Returns ``id, component_id`` per line name that is linked with another one.
+    ``lines`` has the name, ``doc_id`` and ``number`` of every line of ``docs``.  Returns
+    ``id, component_id`` per line name that is linked with another one.
     """
-    texts = docs.select("text")
-    banded = texts.mapInArrow(_bands, "key long, line long").repartition("key").sortWithinPartitions("key", "line")
-    pairs = cut_lineage(banded.mapInArrow(_pairs, "a long, b long").distinct())
+    banded = docs.select("text").mapInArrow(_bands, "key long, line long")
+    sorted_bands = banded.repartition("key").sortWithinPartitions("key", "line")
+    pairs = cut_lineage(sorted_bands.mapInArrow(_pairs, "a long, b long").distinct())
     wanted = cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct())
-    found = texts.mapInArrow(_with_text, "line long, text string").join(small_side(wanted), "line", "left_semi")
-    found = cut_lineage(found.groupBy("line").agg(F.first("text").alias("text")))
+    # The text of each line in question is read once, from the first document that has it.
+    place = lines.join(small_side(wanted), "line").groupBy("line").agg(F.min(F.struct("doc_id", "number")).alias("at"))
+    asked = place.groupBy(F.col("at.doc_id").alias("doc_id")).agg(
+        F.array_sort(F.collect_list(F.struct("at.number", "line"))).alias("asked")
+    )
+    holders = docs.join(small_side(cut_lineage(asked)), "doc_id")
+    chosen = F.filter(F.split("text", "\n", -1), lambda _, i: F.array_contains("asked.number", i))
+    found = holders.select(F.explode_outer(F.arrays_zip(F.col("asked.line").alias("line"), chosen.alias("text"))).alias("found"))
+    found = found.select("found.*")
+    found = cut_lineage(found.groupBy("line").agg(F.max("text").alias("text")))
     both = pairs.join(found.toDF("a", "text_a"), "a").join(found.toDF("b", "text_b"), "b")
     return components(both.mapInArrow(_confirm(percent), "a long, b long"))
 
@@ -162,7 +160,7 @@ def drop_repeated_lines(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> D
     """
     counted = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     lines = cut_lineage(counted.mapInArrow(_named, "line long, doc_id long, number int"))
-    groups = similar_lines(counted, percent).withColumnRenamed("id", "line")
+    groups = similar_lines(counted, lines, percent).withColumnRenamed("id", "line")
     first = lines.groupBy("line").agg(F.min(F.struct("doc_id", "number")).alias("first"), F.count("*").alias("n"))
     first = first.join(groups, "line", "left").where("n > 1 or component_id is not null")
     first = first.select("line", "first", F.coalesce("component_id", "line").alias("component"))

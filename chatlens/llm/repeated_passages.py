@@ -202,7 +202,7 @@ def remove_repeated_passages(docs: DataFrame, size: int = WINDOW_WORDS) -> DataF
 
     symbols = _written(single.mapInArrow(_symbols, "symbol long, row long, doc_id long, start int, span int"))
     shared = symbols.groupBy("symbol").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    shared = small_side(cut_lineage(shared.where("low < high").select("symbol")))
+    shared = shared.where("low < high").select("symbol")
     piece = F.struct("start", "span").alias("piece")
     suspected = small_side(_spans(symbols.join(shared, "symbol").select("row", piece)))
 
