@@ -112,7 +112,8 @@ def mix_documents(
     cells = rows.groupBy("source", "lang", "topic").agg(F.sum("n_tokens").alias("tokens"))
     cells = cut_lineage(cells.where("tokens > 0"))
     targets = targets or {name: tempered(cells, name) for name in ("source", "lang", "topic")}
-    chances = rake(cells, targets, keep_share).toDF("_source", "_lang", "_topic", "_chance")
+    chances = rake(cells, targets, keep_share).select("source", "lang", "topic", "probability")
+    chances = chances.toDF("_source", "_lang", "_topic", "_chance")
     same = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in ("source", "lang", "topic")]
     own = F.when(F.col("_row.doc_id").isNull(), F.col("_row.text"))
     place = F.pmod(F.xxhash64("_row.doc_id", own, F.lit(seed)), F.lit(1 << 53)) / F.lit(float(1 << 53))
