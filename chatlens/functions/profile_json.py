@@ -34,9 +34,16 @@ def col(c: str | Column) -> Column:
 
 
 def json_object(text: str | Column) -> Column:
-    """The text parsed as a variant when it is a strict JSON object, else null."""
+    """The text parsed as a variant when it is a strict JSON object, else null.
+
+    The parser stops at the end of the first value.  Text after it cannot be part of
+    both a valid array and a valid object around it.
+    """
     v = F.try_parse_json(col(text))
-    return F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
+    in_array = F.try_parse_json(F.concat(F.lit("["), col(text), F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), col(text), F.lit("}")))
+    whole = in_array.isNotNull() & in_object.isNotNull()
+    return F.when(F.schema_of_variant(v).startswith("OBJECT") & whole, v)
 
 
 def unfenced(text: str | Column) -> Column:

@@ -202,7 +202,7 @@ def revenue_cohorts(log: DataFrame, bucket_us: int | None = None) -> DataFrame:
     """Pairs grouped by the Monday of their first week, followed week by week."""
     weekly = (
         clean_rows(log, bucket_us)
-        .groupBy(*PAIR, F.to_date(F.date_trunc("week", "datetime")).alias("_week"))
+        .groupBy(*PAIR, F.trunc(F.to_date("datetime"), "week").alias("_week"))
         .agg(F.sum(_revenue()).alias("_r"))
     )
     cohort = F.min("_week").over(Window.partitionBy(*PAIR))

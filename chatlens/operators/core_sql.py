@@ -40,7 +40,7 @@ SELECT seq, fan_id, model_name, datetime, gap_us, new_session, session_seq FROM
 FEATURES_CTE = SESSIONS_CTE + r""",
 agg AS (
   SELECT fan_id, model_name, session_seq,
-    sum(coalesce(revenue, 0)) AS total_revenue, sum(purchased)::BIGINT AS num_purchases,
+    sum(coalesce(revenue, 0)) AS total_revenue, sum(coalesce(purchased, 0))::BIGINT AS num_purchases,
     count(fan_message)::BIGINT AS message_count, min(datetime) AS conversation_start,
     max(datetime) AS conversation_end,
     min(CASE WHEN purchased > 0 THEN datetime END) AS first_purchase_time

@@ -62,7 +62,7 @@ def session_slices(rows: DataFrame, key: str = "_local_seq") -> DataFrame:
         F.count(F.lit(1)).alias("_rows"),
         F.count("fan_message").alias("_fan_msgs"),
         F.sum(F.coalesce(F.col("revenue"), F.lit(0))).alias("_revenue"),
-        F.sum("purchased").alias("_purchases"),
+        F.sum(F.coalesce("purchased", F.lit(0))).alias("_purchases"),
         F.min("datetime").alias("_start"),
         F.max("datetime").alias("_end"),
         F.min("_slice_fp").alias("_fp"),

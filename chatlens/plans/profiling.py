@@ -9,7 +9,7 @@ A second run over the same input finds nothing pending and calls nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chatlens.functions.profile_json import PROFILE_FIELDS
@@ -35,7 +35,11 @@ def pending_prompts(log: DataFrame, cache: DataFrame, instruction: str | None =
 def extraction_calls(spark: SparkSession, log: DataFrame, cache: DataFrame, out: str, make_model=offline_marker_model,
                      **call_options) -> DataFrame:
     """Call the model for every pending chunk; attempts are written to ``out`` once and read back."""
-    call_model(pending_prompts(log, cache), make_model, **call_options).write.parquet(out)
+    prompts = pending_prompts(log, cache)
+    # Two pairs can share a key string; their chunks are numbered on, so that no reply replaces another.
+    place = F.row_number().over(Window.partitionBy("fan_model_id").orderBy("fan_id", "model_name", "chunk_index"))
+    numbered = prompts.withColumn("chunk_index", (place - 1).cast("int"))
+    call_model(numbered, make_model, **call_options).write.parquet(out)
     return spark.read.parquet(out)
 
 

@@ -43,7 +43,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
-    if sc.master.startswith("local"):
+    if sc.master == "local" or sc.master.startswith("local["):
         folder = tempfile.mkdtemp(prefix="chatlens-checkpoint-")
         sc.setCheckpointDir(folder)
         return sc.getCheckpointDir() or folder

@@ -20,7 +20,9 @@ def committed(spark: SparkSession, root: str) -> DataFrame | None:
     try:
         reader = spark.read.schema("version long, attempt string").option("recursiveFileLookup", "true")
         return reader.json(f"{root}/_commits")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

@@ -33,7 +33,9 @@ class BatchLog:
                 .option("recursiveFileLookup", "true")
                 .json(f"{self.root}/_commits")
             )
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
         return records.groupBy("_batch").agg(F.min("_attempt").alias("_attempt"))
 
@@ -67,7 +69,9 @@ class BatchLog:
         """
         try:
             rows = self.spark.read.schema(schema).parquet(f"{self.root}/{name}")
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], schema).drop("_run")
         if where is not None:
             rows = rows.filter(where)

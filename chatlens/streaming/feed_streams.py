@@ -213,7 +213,9 @@ def arrival_order_acceptance(deliveries: DataFrame, prior_max=None, late_us: int
 
 def hourly_totals(accepted: DataFrame) -> DataFrame:
     revenue = F.when(F.isnan("revenue") | F.col("revenue").isNull(), F.lit(0.0)).otherwise(F.col("revenue"))
-    return accepted.groupBy("model_name", F.date_trunc("hour", "_sent").cast("timestamp_ntz").alias("hour")).agg(
+    # date_trunc() would pass through the session's zone and move hours that its clock changes skip.
+    into_hour = F.make_dt_interval(F.lit(0), F.lit(0), F.minute("_sent"), F.expr("extract(SECOND FROM _sent)"))
+    return accepted.groupBy("model_name", (F.col("_sent") - into_hour).alias("hour")).agg(
         F.count(F.lit(1)).cast("bigint").alias("messages"),
         F.sum(revenue).alias("revenue"),
         F.count_if(F.coalesce(F.col("purchased"), F.lit(False))).cast("bigint").alias("purchases"),
