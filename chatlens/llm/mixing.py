@@ -22,6 +22,8 @@ TEMPER = 0.7
 KEEP_SHARE = 0.5
 TOLERANCE = 0.001
 SWEEPS_PER_CHECK, MAX_CHECKS = 4, 8
+#: Up to so many cells are raked in one task; more are shuffled for every marginal.
+ONE_TASK_CELLS = 100_000
 
 
 def count_tokens(text: Column) -> Column:
@@ -62,11 +64,13 @@ def rake(cells: DataFrame, targets: Mapping[str, DataFrame], keep_share: float =
         fitted = fitted.join(wanted, F.col(name).eqNullSafe(F.col("_value"))).drop("_value")
         fitted = fitted.withColumnRenamed("_target", f"_target_{name}")
     fitted = cut_lineage(fitted.withColumn("_weight", F.lit(1.0)))
+    few = fitted.limit(ONE_TASK_CELLS + 1).count() <= ONE_TASK_CELLS
     total = cells.agg(F.sum("tokens")).first()[0] or 0
     scale = {name: fitted.select(name, f"_target_{name}").distinct().agg(F.sum(f"_target_{name}")).first()[0] for name in targets}
     kept = F.col("tokens") * F.least(F.lit(1.0), "_weight")
     want = {name: F.col(f"_target_{name}") * (keep_share * total / (scale[name] or 1.0)) for name in targets}
     before = None
+    fitted = fitted.coalesce(1) if few else fitted
     for _ in range(MAX_CHECKS):
         for _ in range(SWEEPS_PER_CHECK):
             for name in targets:
@@ -74,6 +78,7 @@ def rake(cells: DataFrame, targets: Mapping[str, DataFrame], keep_share: float =
                 # A weight far above one keeps all of a cell; the bounds keep it finite.
                 fitted = fitted.withColumn("_weight", F.greatest(F.lit(1e-9), F.least(F.lit(1e9), F.col("_weight") * want[name] / now)))
         fitted = cut_lineage(fitted)
+        fitted = fitted.coalesce(1) if few else fitted
         off = [F.abs(F.sum(kept).over(Window.partitionBy(name)) / want[name] - 1) for name in targets]
         worst = fitted.select(F.greatest(*off, F.lit(0.0)).alias("off")).agg(F.max("off")).first()[0]
         if worst is None or worst < TOLERANCE or before is not None and abs(before - worst) < TOLERANCE / 10:
