@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatlens.functions.timecols import micros_between
-from chatlens.operators.clean import BUCKET, PAIR, clean_rows, pair_bucket_window
+from chatlens.operators.clean import BUCKET, PAIR, clean_rows
 
 REPLY_WINDOW_US = 3_600_000_000
 PRIOR_WEIGHT = 5.0
@@ -18,11 +18,12 @@ def with_next_fan_time(rows: DataFrame) -> DataFrame:
     Looked up inside each (pair, bucket) first; rows near a bucket's end take
     the earliest fan message of later buckets from a small per-bucket table.
     """
-    wb = pair_bucket_window().rowsBetween(1, Window.unboundedFollowing)
+    # Newest first, so that the frame only grows and Spark keeps a running minimum.
+    wb = Window.partitionBy(*PAIR, BUCKET).orderBy(F.desc("datetime"), F.desc("seq")).rowsBetween(Window.unboundedPreceding, -1)
     fan_time = F.when(F.col("fan_message").isNotNull(), F.col("datetime"))
     local = rows.withColumn("_next_local", F.min(fan_time).over(wb))
     firsts = local.groupBy(*PAIR, BUCKET).agg(F.min(fan_time).alias("_first_fan"))
-    later = Window.partitionBy(*PAIR).orderBy(BUCKET).rowsBetween(1, Window.unboundedFollowing)
+    later = Window.partitionBy(*PAIR).orderBy(F.desc(BUCKET)).rowsBetween(Window.unboundedPreceding, -1)
     following = firsts.select(*PAIR, BUCKET, F.min("_first_fan").over(later).alias("_next_bucket_fan"))
     return (
         local.join(following, [*PAIR, BUCKET])
@@ -74,22 +75,39 @@ def cross_sell_recommendation(log: DataFrame, top: int = 3, bucket_us: int | Non
     shared = a.join(b, "fan_id").filter(F.col("_a") != F.col("_b")).groupBy("_a", "_b").agg(
         F.count(F.lit(1)).alias("_shared")
     )
-    conf = shared.join(fans_per_account.select(F.col("model_name").alias("_a"), "_fans"), "_a").select(
-        "_a", "_b", (F.col("_shared") / F.col("_fans")).alias("_conf")
+    value = F.col("_rev_per_fan").cast("double")
+    conf = (
+        shared.join(fans_per_account.select(F.col("model_name").alias("_a"), "_fans"), "_a")
+        .join(fans_per_account.select(F.col("model_name").alias("_b"), value.alias("_value")), "_b")
+        .select("_a", "_b", (F.col("_shared") / F.col("_fans")).alias("_conf"), "_value")
     )
+    # A fan's best targets are among the first of one of their accounts: at most ``top``, and
+    # the accounts that they already talk to, come before.  This does not hold for targets
+    # that lose money, so these are always looked at.
+    best_first = Window.partitionBy("_a").orderBy(F.desc(F.col("_conf") * F.col("_value")), "_b")
+    targets = conf.withColumn("_place", F.row_number().over(best_first))
+    own = per_pair.groupBy("fan_id").agg(F.count(F.lit(1)).alias("_own"))
+    most = F.broadcast(own.agg(F.max("_own").alias("_most")))
+    targets = targets.join(most, (F.col("_place") <= F.col("_most") + top) | (F.col("_value") < 0)).drop("_most")
     candidates = (
-        a.join(conf, "_a")
-        .groupBy("fan_id", F.col("_b").alias("model_name"))
-        .agg(F.max("_conf").alias("confidence"))
+        a.join(own, "fan_id")
+        .join(targets, "_a")
+        .filter((F.col("_place") <= F.col("_own") + top) | (F.col("_value") < 0))
+        .groupBy("fan_id", F.col("_b").alias("model_name"), "_value")
+        .agg(F.max("_conf").alias("_conf"))
         .join(per_pair.select(*PAIR), PAIR, "left_anti")
-        .join(fans_per_account.select("model_name", "_rev_per_fan"), "model_name")
-        .withColumn("expected_revenue", F.col("confidence") * F.col("_rev_per_fan").cast("double"))
     )
-    rank = F.row_number().over(Window.partitionBy("fan_id").orderBy(F.desc("expected_revenue"), "model_name"))
+    rank = F.row_number().over(
+        Window.partitionBy("fan_id").orderBy(F.desc(F.col("_conf") * F.col("_value")), "model_name")
+    )
+    chosen = candidates.withColumn("rank", rank.cast("int")).filter(F.col("rank") <= top).drop("_conf")
+    # Another account of the fan may have the target further down its list with a higher confidence.
     return (
-        candidates.withColumn("rank", rank.cast("int"))
-        .filter(F.col("rank") <= top)
-        .select("fan_id", F.col("model_name").alias("recommended_account"), "rank", "confidence", "expected_revenue")
+        chosen.join(a, "fan_id")
+        .join(conf.select("_a", F.col("_b").alias("model_name"), "_conf"), ["_a", "model_name"])
+        .groupBy("fan_id", F.col("model_name").alias("recommended_account"), "rank", "_value")
+        .agg(F.max("_conf").alias("confidence"))
+        .select("fan_id", "recommended_account", "rank", "confidence", (F.col("confidence") * F.col("_value")).alias("expected_revenue"))
     )
 
 

@@ -6,9 +6,9 @@ micro-batch in ``foreachBatch`` with exactly-once bookkeeping
 of committed batches form an append-only log.  Results are recomputed only
 for the keys a batch touches:
 
-* sessions: pairs in the batch are re-sessionized from the log, since a
-  late message can join or split earlier sessions;
-* daily active pairs: (account, day) groups in the batch are recounted;
+* sessions: pairs that the batch's messages join or leave are re-sessionized,
+  since a late message can join or split earlier sessions;
+* daily active pairs: (account, day) groups are recounted in the same way;
 * hourly revenue: processed in arrival order with a 48-hour lateness rule
   over the running maximum send time, each message counted once;
 * big-purchase alerts: each message's first usable delivery is judged once.
@@ -35,22 +35,59 @@ BIG_PURCHASE = 100.0
 
 TAGS = [T.StructField("_batch", T.LongType()), T.StructField("_attempt", T.StringType())]
 RUN = [T.StructField("_run", T.StringType())]
-PAIR_BUCKETS = 64
-DELIVERY_SCHEMA = T.StructType(CHAT_FEED.fields + TAGS + RUN + [T.StructField("_pb", T.IntegerType())])
-DAY_DELIVERY_SCHEMA = T.StructType(CHAT_FEED.fields + TAGS + RUN + [T.StructField("_day", T.DateType())])
+PAIR_TYPE = T.StructType([T.StructField("fan_id", T.StringType()), T.StructField("model_name", T.StringType())])
+DAY_TYPE = T.StructType([T.StructField("model_name", T.StringType()), T.StructField("day", T.DateType())])
 
+BUCKETS = 64
 
-SEQ_BUCKETS = 64
 
-
-def seq_bucket(buckets: int = SEQ_BUCKETS) -> F.Column:
+def seq_bucket(buckets: int = BUCKETS) -> F.Column:
     """Bucket of a message id, the partition key of the logs of already-seen messages."""
-    return F.pmod(F.col("seq"), F.lit(buckets)).cast("int")
+    return F.coalesce(F.pmod(F.col("seq"), F.lit(buckets)), F.lit(0)).cast("int")
+
+
+def file_deliveries(
+    log: BatchLog, batch: DataFrame, batch_id: int, attempt: str, group: F.Column, group_type: T.StructType
+) -> tuple[DataFrame, DataFrame]:
+    """File a batch's deliveries and return the messages and keys of all groups that it changes.
 
+    A later delivery can move its message to another group, or out of all of them.  Every
+    delivery is therefore filed under each group that any delivery of its message names, and
+    a group's own rows tell the current version of all messages that were ever in it.
 
-def pair_bucket(buckets: int = PAIR_BUCKETS) -> F.Column:
-    """Hash bucket of the delivery's pair, the partition key of the sessions job's delivery log."""
-    return F.pmod(F.xxhash64("fan_id", "model_name"), F.lit(buckets)).cast("int")
+    ``group`` is the struct of a delivery's group keys.  Returns the current version of every
+    message filed under a changed group (some now belong elsewhere), and the changed groups.
+    """
+    usable = batch.filter(parse_sent_at("sent_at").isNotNull()).withColumn("_sb", seq_bucket()).persist()
+    seq_buckets = [r._sb for r in usable.select("_sb").distinct().collect()]  # at most BUCKETS values
+    by_seq = T.StructType(CHAT_FEED.fields + TAGS + RUN + [T.StructField("_sb", T.IntegerType())])
+    again = usable.select(F.col("seq").alias("_seq")).distinct()
+    earlier = log.read("by_message", by_seq, F.col("_sb").isin(seq_buckets)).drop("_batch", "_attempt")
+    earlier = earlier.join(again, F.col("seq").eqNullSafe(F.col("_seq")), "left_semi")
+    versions = usable.withColumn("_new", F.lit(True)).unionByName(earlier.withColumn("_new", F.lit(False))).drop("_sb")
+    named = versions.select(F.col("seq").alias("_seq"), group.alias("_group"), "_new")
+    for field in group_type.fieldNames():
+        named = named.filter(F.col(f"_group.{field}").isNotNull())
+    groups = named.groupBy("_seq", "_group").agg(F.min("_new").alias("_new_group"))
+    filed = (
+        versions.join(groups, F.col("seq").eqNullSafe(F.col("_seq")))
+        .withColumn("_fresh", F.col("_new") | F.col("_new_group"))
+        .withColumn("_gb", F.pmod(F.xxhash64("_group"), F.lit(BUCKETS)).cast("int"))
+        .drop("_seq", "_new", "_new_group")
+        .persist()
+    )
+    group_buckets = [r._gb for r in filed.select("_gb").distinct().collect()]  # at most BUCKETS values
+    by_group = T.StructType(
+        CHAT_FEED.fields + [T.StructField("_group", group_type)] + TAGS + RUN + [T.StructField("_gb", T.IntegerType())]
+    )
+    changed = filed.select("_group").distinct()
+    before = log.read("by_group", by_group, F.col("_gb").isin(group_buckets)).drop("_batch", "_attempt")
+    fresh = filed.filter("_fresh").drop("_fresh")
+    held = before.join(changed, "_group", "left_semi").unionByName(fresh)
+    # One file per touched bucket: the micro-batch is small, so these shuffles are cheap.
+    log.append("by_message", usable.repartition("_sb"), batch_id, attempt, partition_by=["_sb"])
+    log.append("by_group", fresh.repartition("_gb"), batch_id, attempt, partition_by=["_gb"])
+    return chat_feed_ingest(held), changed.select("_group.*")
 
 
 def read_feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -79,9 +116,9 @@ SESSION_COLUMNS = "fan_id string, model_name string, session_start timestamp_ntz
 SESSION_SCHEMA = SESSION_COLUMNS + ", _batch long, _attempt string"
 
 
-def feed_sessions(deliveries: DataFrame) -> DataFrame:
-    """Per-session totals of ingested, cleaned feed messages (the batch form of the stream)."""
-    return session_table(chat_feed_ingest(deliveries)).select(
+def sessions_of(messages: DataFrame) -> DataFrame:
+    """Per-session totals of ingested feed messages."""
+    return session_table(messages).select(
         "fan_id",
         "model_name",
         F.col("conversation_start").alias("session_start"),
@@ -103,28 +140,13 @@ class FeedSessionsJob:
         if self.log.is_committed(batch_id):
             return
         attempt = self.log.new_attempt()
-        batch = batch.withColumn("_pb", pair_bucket()).persist()
-        buckets = [r._pb for r in batch.select("_pb").distinct().collect()]  # at most PAIR_BUCKETS values
-        self.log.append("quarantine", quarantined_deliveries(batch.drop("_pb")), batch_id, attempt)
-        touched = (
-            batch.filter(F.col("fan_id").isNotNull() & F.col("model_name").isNotNull())
-            .select("fan_id", "model_name")
-            .distinct()
-        )
-        earlier = self.log.read("deliveries", DELIVERY_SCHEMA, F.col("_pb").isin(buckets))
-        history = (
-            earlier.drop("_batch", "_attempt")
-            .unionByName(batch)
-            .join(touched, ["fan_id", "model_name"], "left_semi")
-            .drop("_pb")
-        )
-        redone = feed_sessions(history)
+        self.log.append("quarantine", quarantined_deliveries(batch), batch_id, attempt)
+        pair = F.struct("fan_id", "model_name")
+        messages, touched = file_deliveries(self.log, batch, batch_id, attempt, pair, PAIR_TYPE)
+        redone = sessions_of(messages.join(touched, ["fan_id", "model_name"], "left_semi"))
         kept = self.sessions().join(touched, ["fan_id", "model_name"], "left_anti")
         self.log.append("sessions", kept.unionByName(redone), batch_id, attempt)
-        # One file per touched bucket: the micro-batch is small, so this shuffle is cheap.
-        self.log.append("deliveries", batch.repartition("_pb"), batch_id, attempt, partition_by=["_pb"])
         self.log.commit(batch_id, attempt)
-        batch.unpersist()
 
     def sessions(self) -> DataFrame:
         return self.log.latest("sessions", SESSION_SCHEMA + ", _run string").drop("_batch", "_attempt")
@@ -153,7 +175,7 @@ def daily_active_pairs(messages: DataFrame) -> DataFrame:
 
 
 class DailyActivePairsJob:
-    """Recounts only the (account, day) groups a batch touches."""
+    """Recounts only the (account, day) groups that a batch's messages join or leave."""
 
     def __init__(self, spark: SparkSession, state: str):
         self.log = BatchLog(spark, state)
@@ -162,24 +184,12 @@ class DailyActivePairsJob:
         if self.log.is_committed(batch_id):
             return
         attempt = self.log.new_attempt()
-        batch = batch.withColumn("_day", F.to_date(parse_sent_at("sent_at"))).persist()
-        days = [r._day for r in batch.select("_day").distinct().collect()]  # one per send day in the batch
-        earlier = self.log.read("deliveries", DAY_DELIVERY_SCHEMA, F.col("_day").isin(days))
-        all_deliveries = earlier.drop("_batch", "_attempt").unionByName(batch)
-        groups = (
-            chat_feed_ingest(batch.drop("_day"))
-            .select("model_name", F.to_date("datetime").alias("day"))
-            .distinct()
-        )
-        group_rows = chat_feed_ingest(
-            all_deliveries.join(groups.withColumnRenamed("day", "_day"), ["model_name", "_day"], "left_semi").drop("_day")
-        )
-        redone = daily_active_pairs(group_rows)
-        kept = self.result().join(groups, ["model_name", "day"], "left_anti")
+        group = F.struct("model_name", F.to_date(parse_sent_at("sent_at")).alias("day"))
+        messages, touched = file_deliveries(self.log, batch, batch_id, attempt, group, DAY_TYPE)
+        redone = daily_active_pairs(messages).join(touched, ["model_name", "day"], "left_semi")
+        kept = self.result().join(touched, ["model_name", "day"], "left_anti")
         self.log.append("daily", kept.unionByName(redone), batch_id, attempt)
-        self.log.append("deliveries", batch.repartition("_day"), batch_id, attempt, partition_by=["_day"])
         self.log.commit(batch_id, attempt)
-        batch.unpersist()
 
     def result(self) -> DataFrame:
         return self.log.latest("daily", DAILY_COLUMNS + ", _batch long, _attempt string, _run string").drop(
@@ -236,7 +246,7 @@ class HourlyRevenueJob:
         state = self.log.latest("state", "max_sent timestamp_ntz, _batch long, _attempt string, _run string").first()
         prior = state.max_sent if state is not None else None
         judged = arrival_order_acceptance(batch, prior).withColumn("_sb", seq_bucket()).persist()
-        buckets = [r._sb for r in judged.select("_sb").distinct().collect()]  # at most SEQ_BUCKETS values
+        buckets = [r._sb for r in judged.select("_sb").distinct().collect()]  # at most BUCKETS values
         accepted_before = self.log.read(
             "accepted", "seq long, _batch long, _attempt string, _run string, _sb int", F.col("_sb").isin(buckets)
         )
@@ -297,7 +307,7 @@ class BigPurchaseAlertsJob:
             .withColumn("_sb", seq_bucket())
             .persist()
         )
-        buckets = [r._sb for r in usable.select("_sb").distinct().collect()]  # at most SEQ_BUCKETS values
+        buckets = [r._sb for r in usable.select("_sb").distinct().collect()]  # at most BUCKETS values
         seen = self.log.read(
             "judged", "seq long, _batch long, _attempt string, _run string, _sb int", F.col("_sb").isin(buckets)
         ).select("seq")
