@@ -13,7 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chatlens.llm.graph import cut_lineage
+from chatlens.llm.graph import cut_lineage, small_side
 from chatlens.sources.tables import table_path
 
 #: Targets are token shares raised to this power: large groups shrink, small ones grow.
@@ -125,7 +125,7 @@ def mix_documents(
     probability = F.when(F.col("n_tokens") > 0, F.coalesce("_chance", F.lit(0.0))).otherwise(0.0)
     kept = [F.col(f"_row.`{name}`") for name in docs.columns if name not in added]
     return (
-        rows.join(chances, same[0] & same[1] & same[2], "left")
+        rows.join(small_side(chances), same[0] & same[1] & same[2], "left")
         .withColumn("probability", probability)
         .select(*kept, "topic", "n_tokens", "probability", (place < F.col("probability")).alias("sampled"))
     )
