@@ -7,6 +7,8 @@ optional ``out`` folder.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chatlens.operators import (
@@ -16,6 +18,7 @@ from chatlens.operators import (
     clustering,
     feed,
     features,
+    history,
     profiles,
     recommend,
     reports,
@@ -364,3 +367,16 @@ def cross_sell_recommendation(spark: SparkSession, folder: str) -> DataFrame:
 
 def reply_latency(spark: SparkSession, folder: str) -> DataFrame:
     return recommend.reply_latency(_log(spark, folder))
+
+
+def account_activity_history(spark: SparkSession, folder: str, as_of: datetime | None = None) -> DataFrame:
+    """Daily pair status per account; ``as_of`` reruns the one day that it ends."""
+    return history.account_activity_history(_log(spark, folder), as_of)
+
+
+def churn_warning_signs(spark: SparkSession, folder: str) -> DataFrame:
+    return history.churn_warning_signs(_log(spark, folder))
+
+
+def session_contamination_check(spark: SparkSession, folder: str) -> DataFrame:
+    return history.session_contamination_check([_log(spark, folder), read_table(spark, folder, "migrated_log")])

@@ -92,6 +92,7 @@ STAGES = T.StructType(
 
 TABLES = {
     "chat_log": CHAT_LOG,
+    "migrated_log": CHAT_LOG,
     "chat_feed": CHAT_FEED,
     "profile_cache": PROFILE_CACHE,
     "llm_responses": LLM_RESPONSES,
