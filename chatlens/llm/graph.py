@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from chatlens.session import checkpoint_dir
 
 MAX_ROUNDS = 60
-BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 32 << 20
 
 
 def cut_lineage(frame: DataFrame) -> DataFrame:
@@ -17,12 +18,15 @@ def cut_lineage(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def small_side(frame: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark a written table of a few narrow columns for a broadcast if it has at most ``most`` rows.
+def small_side(frame: DataFrame, most: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark a written table of a few narrow columns for a broadcast if it takes at most ``most`` bytes.
 
-    A larger table is returned as it is, and Spark shuffles both sides.
+    A row counts as 32 bytes and each value in an array as 8 more.  A larger table is
+    returned as it is, and Spark shuffles both sides.
     """
-    return F.broadcast(frame) if frame.limit(most + 1).count() <= most else frame
+    arrays = [F.greatest(F.size(f.name), F.lit(0)) * 8 for f in frame.schema if isinstance(f.dataType, ArrayType)]
+    taken = frame.agg(F.sum(sum(arrays, F.lit(32)))).first()[0] or 0
+    return F.broadcast(frame) if taken <= most else frame
 
 
 def components(links: DataFrame) -> DataFrame:

@@ -240,7 +240,7 @@ def extract_text(pages: DataFrame, share: float = TEMPLATE_SHARE, least: int = T
     """
     templates = cut_lineage(site_templates(pages, share, least)).withColumnRenamed("host", "_host")
     named = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"))
-    joined = named.join(small_side(templates, 100_000), F.col("host") == F.col("_host"), "left")
+    joined = named.join(small_side(templates), F.col("host") == F.col("_host"), "left")
     kinds = {f.name: f.dataType.simpleString() for f in pages.schema.fields}
     schema = f"page_id {kinds['page_id']}, url {kinds['url']}, text string"
     found = joined.select("page_id", "url", "html", "templates").mapInArrow(_deep(_extract), schema)
