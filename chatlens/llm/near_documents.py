@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlens.llm.graph import components, cut_lineage, small_side
-from chatlens.llm.shingles import MINIMA, set_names, shingle_sets, signatures
+from chatlens.llm.shingles import MINIMA, distinct_pairs, set_names, shingle_sets, signatures
 from chatlens.llm.words import bounded, mix
 from chatlens.sources.tables import table_path
 
@@ -86,9 +86,8 @@ def _bucket_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 near &= size[low:] <= NEAR_SMALL + 1
             left.append(rep[low - lag : len(key) - lag][near])
             right.append(rep[low:][near])
-        a, b = np.concatenate(left), np.concatenate(right)
-        pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)], axis=1)[a != b], axis=0)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+        a, b = distinct_pairs(np.concatenate(left), np.concatenate(right))
+        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
         kept = batch.slice(max(0, batch.num_rows - NEAR_SMALL))
 
 

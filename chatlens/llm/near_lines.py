@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlens.llm.graph import components, cut_lineage, small_side
-from chatlens.llm.shingles import signatures
-from chatlens.llm.words import bounded, mix, names_of_spans, windows
+from chatlens.llm.shingles import distinct_pairs, signatures
+from chatlens.llm.words import bounded, distinct, mix, names_of_spans, windows
 from chatlens.sources.tables import table_path
 
 SHINGLE_CHARS = 9
@@ -28,6 +28,8 @@ BAND_ROWS, BANDS = 4, 14
 #: A line is compared with the first of its bucket and with so many before it.
 NEAR = 6
 _BATCH_BYTES = 1 << 20
+#: A task remembers so many lines that it has met, so that a very common line costs it one entry.
+_REMEMBERED = 1 << 20
 
 
 def _lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -52,12 +54,18 @@ def _shingles(points: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[n
 
 
 def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Band names of every line; a line that the task still remembers is not repeated."""
+    met = np.arange(1, _REMEMBERED + 1, dtype=np.uint64)  # no place holds a name that belongs there
     for whole in batches:
         for batch in bounded(whole, most=_BATCH_BYTES):
             points, start, end, _, _ = _lines(batch["text"])
             long = end - start >= MIN_LINE_CHARS
             start, end = start[long], end[long]
             name, at = np.unique(names_of_spans(points, start, end), return_index=True)
+            place = (name % np.uint64(_REMEMBERED)).astype(np.int64)
+            new = met[place] != name
+            met[place] = name
+            name, at = name[new], at[new]
             minima = signatures(*_shingles(points, start[at], end[at]), BAND_ROWS * BANDS)
             for band in range(BANDS):
                 key = np.full(len(name), band + 1, dtype=np.uint64)
@@ -85,9 +93,8 @@ def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             same = key[low:] == key[low - lag : len(key) - lag]
             left.append(line[low - lag : len(key) - lag][same])
             right.append(line[low:][same])
-        a, b = np.concatenate(left), np.concatenate(right)
-        pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)], axis=1)[a != b], axis=0)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+        a, b = distinct_pairs(np.concatenate(left), np.concatenate(right))
+        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
         if len(key):
             head = (key[-1], heads[-1])
         old_key, old_line = key[-NEAR:], line[-NEAR:]
@@ -106,21 +113,25 @@ def _named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _sets(texts: pa.Array) -> list[np.ndarray]:
+def _sets(texts: pa.Array, shift: int) -> np.ndarray:
+    """Sorted distinct shingles of all lines at once, each with its line's number in the bits above ``shift``."""
     points, start, end, _, _ = _lines(texts)
     every, first = _shingles(points, start, end)
-    return [np.unique(every[a:b]) for a, b in zip(first[:-1], first[1:])]
+    owner = np.repeat(np.arange(len(texts), dtype=np.uint64), np.diff(first))
+    return distinct(owner << np.uint64(shift) | every >> np.uint64(64 - shift))
 
 
 def _confirm(percent: int):
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in bounded(whole, "text_b", most=_BATCH_BYTES):
-                linked = []
-                for x, y in zip(_sets(batch["text_a"]), _sets(batch["text_b"])):
-                    both = len(np.intersect1d(x, y, assume_unique=True))
-                    linked.append(100 * both >= percent * (len(x) + len(y) - both))
-                yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+                shift = 64 - batch.num_rows.bit_length()
+                left, right = _sets(batch["text_a"], shift), _sets(batch["text_b"], shift)
+                x, y, both = (
+                    np.bincount((names >> np.uint64(shift)).astype(np.int64), minlength=batch.num_rows)
+                    for names in (left, right, np.intersect1d(left, right, assume_unique=True))
+                )
+                yield batch.select(["a", "b"]).filter(pa.array(100 * both >= percent * (x + y - both)))
 
     return confirm
 

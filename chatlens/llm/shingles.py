@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-from chatlens.llm.words import mix, windows, words_of
+from chatlens.llm.words import distinct, mix, windows, words_of
 
 MINIMA = 128
 
@@ -20,7 +20,7 @@ def shingle_sets(texts: pa.Array, size: int = 5) -> tuple[np.ndarray, np.ndarray
     sets = []
     for low, high in zip(words.first[:-1], words.first[1:]):
         own = words.hash[low:high]
-        sets.append(np.unique(windows(own, min(size, len(own)))) if len(own) else own)
+        sets.append(distinct(windows(own, min(size, len(own)))) if len(own) else own)
     first = np.zeros(len(sets) + 1, dtype=np.int64)
     np.cumsum([len(x) for x in sets], out=first[1:])
     return (np.concatenate(sets) if sets else np.zeros(0, np.uint64)), first
@@ -48,3 +48,14 @@ def signatures(values: np.ndarray, first: np.ndarray, minima: int = MINIMA, seed
         for k in range(minima):
             out[full, k] = np.minimum.reduceat((short ^ offset[k]) * factor[k], at)
     return out
+
+
+def distinct_pairs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct unordered pairs of different values, the smaller one first."""
+    low, high = np.minimum(a, b), np.maximum(a, b)
+    low, high = low[a != b], high[a != b]
+    order = np.lexsort((high, low))
+    low, high = low[order], high[order]
+    new = np.ones(len(low), dtype=bool)
+    new[1:] = (low[1:] != low[:-1]) | (high[1:] != high[:-1])
+    return low[new], high[new]
