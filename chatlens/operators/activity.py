@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chatlens.functions.text import pair_key, words
 from chatlens.functions.timecols import US_PER_DAY, micros_between, whole_days_between
-from chatlens.operators.clean import PAIR, clean_rows, latest_clean_time
+from chatlens.operators.clean import PAIR, clean_rows, keep_clean_row, latest_clean_time
 from chatlens.operators.features import add_derived_features, number_sessions, session_table
 from chatlens.operators.positions import attach_pair_values, with_pair_position
 from chatlens.operators.sessions import label_sessions
@@ -367,10 +367,13 @@ def experiment_metrics(log: DataFrame, arms: DataFrame | None = None, bucket_us:
     )
 
 
-def approx_distinct_fans(log: DataFrame, bucket_us: int | None = None, rsd: float = 0.01) -> DataFrame:
-    """Per account, a HyperLogLog++ estimate of distinct fans (relative error about ``rsd``)."""
+def approx_distinct_fans(log: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Per account, a HyperLogLog++ estimate of distinct fans (relative error about ``rsd``).
+
+    Copies of a message do not change a distinct count, so only sketches are shuffled.
+    """
     return (
-        clean_rows(log, bucket_us)
+        log.filter(keep_clean_row())
         .groupBy("model_name")
         .agg(F.approx_count_distinct("fan_id", rsd).cast("bigint").alias("approx_fans"))
     )

@@ -127,9 +127,13 @@ def latest_clean_time(log: DataFrame) -> DataFrame:
 
 
 def cleaning_counts(log: DataFrame, bucket_us: int | None = None) -> DataFrame:
-    """Rows removed by each cleaning rule, counted under the first rule met."""
+    """Rows removed by each cleaning rule, counted under the first rule met.
+
+    Rows without a time are spread by message id, which their copies share.
+    """
     w = pair_bucket_window()
-    tagged = with_bucket(log.select(*CHAT_LOG_COLUMNS), bucket_us).withColumn(
+    bucketed = with_bucket(log.select(*CHAT_LOG_COLUMNS), bucket_us)
+    tagged = bucketed.withColumn(BUCKET, F.coalesce(BUCKET, F.xxhash64("seq"))).withColumn(
         "_repeat", F.lag("seq").over(w).eqNullSafe(F.col("seq"))
     )
     rule = (

@@ -147,7 +147,7 @@ def churn_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def experiment_assignment(spark: SparkSession, folder: str) -> DataFrame:
-    pairs = clean.clean_rows(_log(spark, folder)).select("fan_id", "model_name")
+    pairs = _log(spark, folder).filter(clean.keep_clean_row()).select("fan_id", "model_name")
     return activity.experiment_assignment(pairs)
 
 
