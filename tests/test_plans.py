@@ -16,8 +16,11 @@ NOT_RELATIONAL = {
     "incremental_conversation_features", "fan_profiling_run", "profile_extraction_calls", "stages_csv_export",
 }
 # Windows without a partition key are allowed only over tables whose size is fixed:
-# k clusters, a top-100 report, or one row per partition in the session numbering.
-BOUNDED_GLOBAL_WINDOWS = {"cluster_ranking", "early_high_value_pairs", "purchase_span_days", "conversation_features"}
+# k clusters, a top-100 report, or one row per partition in the session numbering;
+# the activity history orders its calendar, which has one row per day however many messages there are.
+BOUNDED_GLOBAL_WINDOWS = {
+    "cluster_ranking", "early_high_value_pairs", "purchase_span_days", "conversation_features", "account_activity_history",
+}
 
 RELATIONAL = sorted(
     name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
