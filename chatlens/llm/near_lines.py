@@ -2,8 +2,9 @@
 
 Lines are sets of character shingles.  Equal lines share a name and are handled
 as one; bands of MinHash minima propose pairs of different lines, the full
-shingle sets confirm them, and distributed union-find groups them.  Of each group
-of equal or similar lines, the first in the corpus stays.
+shingle sets confirm them, and distributed union-find groups them.  Large buckets
+are then compared in full where they are not one group yet.  Of each group of equal
+or similar lines, the first in the corpus stays.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatlens.llm.buckets import join_large_buckets
 from chatlens.llm.graph import components, cut_lineage, small_side
 from chatlens.llm.shingles import distinct_pairs, signatures
 from chatlens.llm.words import bounded, distinct, mix, names_of_spans, windows
@@ -25,7 +27,8 @@ SIMILARITY_PERCENT = 80
 #: Shorter lines recur by chance ("Yes.", closing brackets) and are left alone.
 MIN_LINE_CHARS = 20
 BAND_ROWS, BANDS = 4, 14
-#: A line is compared with the first of its bucket and with so many before it.
+#: A line is first compared with the first of its bucket and with so many before it.
+#: That is all of a bucket of up to ``NEAR + 2`` lines.
 NEAR = 6
 _BATCH_BYTES = 1 << 20
 #: A task remembers so many lines that it has met, so that a very common line costs it one entry.
@@ -77,12 +80,20 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs within runs of equal ``key``; rows come sorted by key and line."""
+    """Pairs within runs of equal ``key``; rows come sorted by key and line.
+
+    Every line of a run that has more than these pairs follows as a row ``key, line``
+    with ``member`` set.
+    """
+    most = NEAR + 2
     old_key = old_line = np.zeros(0, dtype=np.int64)
     head = None
     for batch in batches:
         key, line = (np.concatenate([old, batch[c].to_numpy()]) for c, old in (("key", old_key), ("line", old_line)))
         fresh = len(old_key)
+        again = np.zeros(len(key), dtype=bool)  # a line that several tasks have met
+        again[1:] = (key[1:] == key[:-1]) & (line[1:] == line[:-1])
+        key, line = key[~again], line[~again]
         new = np.r_[True, key[1:] != key[:-1]]
         heads = line[np.maximum.accumulate(np.where(new, np.arange(len(key)), 0))]
         if head is not None and len(key):
@@ -94,10 +105,18 @@ def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             left.append(line[low - lag : len(key) - lag][same])
             right.append(line[low:][same])
         a, b = distinct_pairs(np.concatenate(left), np.concatenate(right))
-        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+        # A row with an equal key ``most`` rows before it shows that it and all rows between are of a large run.
+        low = max(fresh, most)
+        large = np.zeros(len(key) + 1, dtype=np.int64)
+        ends = low + np.flatnonzero(key[low:] == key[low - most : len(key) - most])
+        np.add.at(large, ends - most, 1)
+        np.add.at(large, ends + 1, -1)
+        large = np.cumsum(large[:-1]) > 0
+        columns = np.r_[a, key[large]], np.r_[b, line[large]], np.arange(len(a) + large.sum()) >= len(a)
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["a", "b", "member"])
         if len(key):
             head = (key[-1], heads[-1])
-        old_key, old_line = key[-NEAR:], line[-NEAR:]
+        old_key, old_line = key[-most:], line[-most:]
 
 
 def _named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,6 +140,11 @@ def _sets(texts: pa.Array, shift: int) -> np.ndarray:
     return distinct(owner << np.uint64(shift) | every >> np.uint64(64 - shift))
 
 
+def _line_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    points, start, end, _, _ = _lines(texts)
+    return _shingles(points, start, end)
+
+
 def _confirm(percent: int):
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -144,7 +168,9 @@ def similar_lines(docs: DataFrame, lines: DataFrame, percent: int = SIMILARITY_P
     """
     banded = docs.select("text").mapInArrow(_bands, "key long, line long")
     sorted_bands = banded.repartition("key").sortWithinPartitions("key", "line")
-    pairs = cut_lineage(sorted_bands.mapInArrow(_pairs, "a long, b long").distinct())
+    proposed = cut_lineage(sorted_bands.mapInArrow(_pairs, "a long, b long, member boolean").distinct())
+    pairs = proposed.where("not member").select("a", "b")
+    members = proposed.where("member").select(F.col("a").alias("key"), F.col("b").alias("id"))
     wanted = cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct())
     # The text of each line in question is read once, from the first document that has it.
     place = lines.join(small_side(wanted), "line").groupBy("line").agg(F.min(F.struct("doc_id", "number")).alias("at"))
@@ -157,7 +183,8 @@ def similar_lines(docs: DataFrame, lines: DataFrame, percent: int = SIMILARITY_P
     found = found.select("found.*")
     found = cut_lineage(found.groupBy("line").agg(F.max("text").alias("text")))
     both = pairs.join(found.toDF("a", "text_a"), "a").join(found.toDF("b", "text_b"), "b")
-    return components(both.mapInArrow(_confirm(percent), "a long, b long"))
+    groups = components(both.mapInArrow(_confirm(percent), "a long, b long"))
+    return join_large_buckets(members, groups, found.toDF("id", "text"), _line_shingles, percent)
 
 
 def drop_repeated_lines(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:

@@ -104,6 +104,28 @@ def test_lines_keep_the_first_of_each_group(spark):
     }
 
 
+def _grouped(sets, percent):
+    """The smallest member of each set's group, by comparing all pairs."""
+    group = list(range(len(sets)))
+    for a, left in enumerate(sets):
+        for b in range(a):
+            both = len(left & sets[b])
+            if group[a] != group[b] and 100 * both >= percent * (len(left) + len(sets[b]) - both):
+                old, new = max(group[a], group[b]), min(group[a], group[b])
+                group = [new if x == old else x for x in group]
+    return group
+
+
+def test_similar_lines_of_one_template_are_all_found(spark):
+    draw = random.Random(8)
+    letters = lambda n: "".join(draw.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(n))
+    template = letters(90)
+    lines = [template + start + letters(8) for start in (letters(4) for _ in range(200)) for _ in range(2)]
+    group = _grouped([{x[k : k + 9] for k in range(len(x) - 8)} for x in lines], 80)
+    found = drop_repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).collect()
+    assert {r.doc_id for r in found if not r.n_removed} == set(group)
+
+
 def test_benchmark_items_are_found_by_containment(spark, docs, texts):
     items = {7: " ".join(texts[1].split()[20:60]), 8: "words that no document has in this order at all", 9: "too short", 10: None}
     bench = spark.createDataFrame([*items.items(), (7, items[7])], "item_id long, text string")
