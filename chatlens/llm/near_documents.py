@@ -4,7 +4,8 @@ Documents are sets of five-word shingles.  Of each set's 128 minima only the two
 lowest bits are kept, packed in four 64-bit words; 25 bands of five whole minima
 propose pairs.  Bit counts of the packed words estimate each pair's similarity,
 corrected for minima that agree by chance, and only pairs near the threshold are
-compared on their full sets.
+compared on their full sets.  Large buckets are then compared in full where they
+are not one group yet.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatlens.llm.buckets import join_large_buckets
 from chatlens.llm.graph import components, cut_lineage, small_side
 from chatlens.llm.shingles import MINIMA, distinct_pairs, set_names, shingle_sets, signatures
 from chatlens.llm.words import bounded, mix
@@ -24,8 +26,9 @@ from chatlens.sources.tables import table_path
 SHINGLE_WORDS = 5
 BAND_ROWS = 5
 BANDS = 25
-#: Members of a bucket are compared with the bucket's first document and with so
-#: many members before them, in the order of their packed signatures.
+#: Members of a bucket are first compared with the bucket's first document and with so
+#: many members before them, in the order of their packed signatures.  That is all of a
+#: bucket of up to ``NEAR_SMALL + 1`` members.
 NEAR_SMALL, NEAR_LARGE = 15, 3
 
 _SKETCH = "id long, n_shingles long, name long, packed array<long>, bands array<long>"
@@ -167,14 +170,17 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
         .where(estimated_similarity(F.col("packed_a"), F.col("packed_b")) >= estimate_floor(percent))
         .select("a", "b")
     )
-    wanted = cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+    members = cut_lineage(banded.join(shared.where(F.col("size") > NEAR_SMALL + 1), "key").select("key", F.col("rep").alias("id")).distinct())
+    asked = pairs.select(F.explode(F.array("a", "b")).alias("id")).union(members.select("id"))
+    wanted = cut_lineage(asked.distinct())
     compared = texts.join(small_side(wanted), "id", "left_semi")
     links = (
         pairs.join(compared.toDF("a", "text_a"), "a")
         .join(compared.toDF("b", "text_b"), "b")
         .mapInArrow(_confirm(percent), "a long, b long")
     )
-    reached = components(links).withColumnRenamed("id", "rep")
+    groups = join_large_buckets(members, components(links), compared, shingle_sets, percent)
+    reached = groups.withColumnRenamed("id", "rep")
     named = classes.join(reached, "rep", "left").select(
         "name", "n_shingles", F.coalesce("component_id", "rep").alias("component_id")
     )

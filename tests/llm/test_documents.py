@@ -126,6 +126,15 @@ def test_similar_lines_of_one_template_are_all_found(spark):
     assert {r.doc_id for r in found if not r.n_removed} == set(group)
 
 
+def test_similar_documents_of_one_template_are_all_found(spark):
+    draw = random.Random(9)
+    template = _text(draw, 100)
+    texts = [f"{template} {start} {_text(draw, 7)}" for start in (_text(draw, 4) for _ in range(300)) for _ in range(2)]
+    group = _grouped(list(_sets(dict(enumerate(texts))).values()), 85)
+    found = near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), percent=85).collect()
+    assert [r.component_id for r in sorted(found)] == group
+
+
 def test_benchmark_items_are_found_by_containment(spark, docs, texts):
     items = {7: " ".join(texts[1].split()[20:60]), 8: "words that no document has in this order at all", 9: "too short", 10: None}
     bench = spark.createDataFrame([*items.items(), (7, items[7])], "item_id long, text string")
