@@ -5,7 +5,8 @@ the first lists; then, in rounds, the neighbours of each vector are compared wit
 one another, since neighbours of a neighbour are likely neighbours.  An exact count
 for a small sample of vectors audits the result after each round.  Neighbours at or
 above the threshold are links.  Where a whole list is linked, there may be more
-links than the list can hold: it is enlarged to the vector's whole component.
+links than the list can hold: such vectors are compared with those of all other
+groups within reach, and the list is enlarged to the vector's whole component.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -150,6 +152,69 @@ def audited_recall(items: DataFrame, groups: DataFrame, least: float) -> float:
     return (found or 0) / total if total else 1.0
 
 
+def _angles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Angle between each vector and the centre of its group."""
+    for batch in batches:
+        size = pc.list_value_length(batch["vector"]).to_numpy()
+        for dims in np.unique(size):
+            own = batch.filter(pa.array(size == dims))
+            cosine = (_unit(own["vector"]) * _unit(own["centre"])).sum(axis=1)
+            angle = pa.array(np.arccos(np.clip(cosine, -1, 1)))
+            yield pa.RecordBatch.from_arrays([own["component_id"], angle], names=["component_id", "angle"])
+
+
+def _within_reach(least: float):
+    def compare(left, right):
+        """Different items of two blocks that have linked vectors, or may have some within their radius."""
+        import pandas as pd
+
+        if not len(left) or not len(right):
+            return pd.DataFrame({"a": [], "b": []})
+        cosine = _unit(pa.array(left["vector"])) @ _unit(pa.array(right["vector"])).T
+        reach = left["radius"].to_numpy()[:, None] + right["radius"].to_numpy()[None, :]
+        # Angles are rounded, so groups get a little more room than their radius.
+        wide = np.cos(np.minimum(reach + np.arccos(least) + 1e-6, np.pi))
+        i, j = np.nonzero(cosine >= np.where(reach > 0, wide, least))
+        return pd.DataFrame({"a": left["item"].to_numpy()[i], "b": right["item"].to_numpy()[j]}).query("a < b").drop_duplicates()
+
+    return compare
+
+
+def _across(members: DataFrame, pairs: DataFrame, least: float) -> DataFrame:
+    """Compare the ``members`` (``part, item, vector, radius``) of paired parts ``x, y``, block against block."""
+    sizes = members.groupBy("part").agg(F.ceil(F.count("*") / (4 * BLOCK)).cast("int").alias("blocks"))
+    sized = cut_lineage(pairs.join(sizes.toDF("x", "lefts"), "x").join(sizes.toDF("y", "rights"), "y"))
+    own = lambda count: F.pmod(F.xxhash64("vector"), F.col(count)).cast("int")
+    others = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    rest, keys = ["item", "vector", "radius"], ["x", "y", "i", "j"]
+    left = sized.join(members.withColumnRenamed("part", "x"), "x").select("x", "y", own("lefts").alias("i"), others("rights").alias("j"), *rest)
+    right = sized.join(members.withColumnRenamed("part", "y"), "y").select("x", "y", others("lefts").alias("i"), own("rights").alias("j"), *rest)
+    right = right.toDF(*right.columns)  # new column identities, as both sides come from one table
+    found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(_within_reach(least), "a long, b long")
+    return cut_lineage(found.distinct())
+
+
+def _join_full_groups(items: DataFrame, full_lists: DataFrame, groups: DataFrame, least: float) -> DataFrame:
+    """Add to ``groups`` the links between vectors of different groups whose lists are full.
+
+    Any other link is on the list of one of its ends.  Groups are compared if their
+    centres are near enough for a link between members.
+    """
+    full = full_lists.select(F.col("u").alias("item")).join(groups.toDF("item", "component_id"), "item")
+    full = cut_lineage(full.join(items.select("item", "kind", "vector"), "item"))
+    centres = full.groupBy("component_id", "kind").agg(F.min_by("vector", "item").alias("centre"))
+    angles = full.join(centres.drop("kind"), "component_id").select("component_id", "vector", "centre")
+    radius = angles.mapInArrow(_angles, "component_id long, angle double").groupBy("component_id").agg(F.max("angle").alias("radius"))
+    balls = centres.join(radius, "component_id").select(F.col("kind").alias("part"), F.col("component_id").alias("item"), F.col("centre").alias("vector"), F.col("radius") + 1e-9)
+    balls = cut_lineage(balls.toDF("part", "item", "vector", "radius"))
+    near = _across(balls, balls.select(F.col("part").alias("x"), F.col("part").alias("y")).distinct(), least)
+    if near.isEmpty():
+        return groups
+    members = full.select(F.col("component_id").alias("part"), F.col("component_id").alias("item"), "vector", F.lit(0.0).alias("radius"))
+    links = _across(members, near.toDF("x", "y"), least)
+    return groups if links.isEmpty() else cut_lineage(components(groups.toDF("a", "b").union(links)))
+
+
 def _count_links(least: float):
     def count(left, right):
         """Linked rows of one block for each row of another; ``copies`` counts equal vectors."""
@@ -215,6 +280,7 @@ def near_vector_groups(vectors: DataFrame, percent: int = 98) -> DataFrame:
             break
 
     full_lists = links.groupBy("u").agg(F.count("*").alias("n")).where(F.col("n") >= NEIGHBOURS)
+    groups = _join_full_groups(items, full_lists, groups, least)
     dense = full_lists.join(groups.toDF("u", "component_id"), "u").select("component_id").distinct()
     dense = cut_lineage(groups.join(dense, "component_id"))
     members = items.select("item", "vector", "copies").join(dense.withColumnRenamed("id", "item"), "item")

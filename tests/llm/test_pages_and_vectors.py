@@ -64,3 +64,17 @@ def test_vector_links_equal_all_pairs(spark):
     got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in found}
     assert [got[i] for i in range(len(rows))] == [(int(link[i].sum()), group[i], group[i] == i) for i in range(len(rows))]
     assert all(got[i] == (0, i, True) for i in range(900, 906)) and len(found) == len(rows) + 6
+
+
+def test_links_between_groups_of_near_copies_are_found(spark):
+    draw = np.random.default_rng(6)
+    turn = np.arccos(0.985)
+    centres = np.zeros((2, 16))
+    centres[:, 0], centres[1, :2] = 1, (np.cos(turn), np.sin(turn))
+    vectors = np.repeat(centres, 12, axis=0) + draw.standard_normal((24, 16)) * 0.004
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.98).sum(axis=1) - 1
+    assert links.min() > 11
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(vectors)]
+    found = near_vector_groups(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert [(r.n_links, r.component_id) for r in sorted(found)] == [(n, 0) for n in links]
