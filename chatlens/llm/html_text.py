@@ -2,7 +2,8 @@
 
 Pages are read as trees of elements.  A first pass names every element by a hash
 of its content and counts the names per host; what recurs on a large share of a
-host's pages is part of the site's template.  A second pass drops templates,
+host's pages is part of the site's template.  Pages with the same main text count
+as one, so an article that is stored many times is no template.  A second pass drops templates,
 together with elements that say what they are (navigation, footers, forms and so
 on), and returns the blocks of text that are left.
 """
@@ -22,7 +23,7 @@ from chatlens.llm.graph import cut_lineage, small_side
 from chatlens.llm.words import bounded
 from chatlens.sources.tables import table_path
 
-#: An element is a template if it recurs on so large a share of a host's pages, and on so many of them.
+#: An element is a template if it recurs on so large a share of a host's different pages, and on so many of them.
 TEMPLATE_SHARE = 0.4
 TEMPLATE_PAGES = 10
 
@@ -194,16 +195,17 @@ def _deep(function):
     return run
 
 
-def _count_elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _list_elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per page, a hash of its main text and the names of its elements."""
     for whole in batches:
         for batch in bounded(whole, "html"):
-            seen: dict[tuple[str, int], int] = {}
-            for host, page in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
-                for name in set(name_elements(parse(page or ""))):
-                    seen[host, name] = seen.get((host, name), 0) + 1
-            hosts, names = zip(*seen) if seen else ((), ())
-            columns = [pa.array(hosts, pa.string()), pa.array(names, pa.int64()), pa.array(list(seen.values()), pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, names=["host", "name", "pages"])
+            contents, names = [], []
+            for page in batch["html"].to_pylist():
+                root = parse(page or "")
+                names.append(sorted(set(name_elements(root))))
+                contents.append(xxhash.xxh64_intdigest(main_text(root)) - (1 << 63))
+            columns = [batch["host"], pa.array(contents, pa.int64()), pa.array(names, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, names=["host", "content", "names"])
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,7 +216,8 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 root = parse(page or "")
                 if names:
                     name_elements(root)
-                texts.append(main_text(root, frozenset(names or ())))
+                # A page of nothing but templates is kept whole, as it may be an article with many variants.
+                texts.append(main_text(root, frozenset(names or ())) or main_text(root))
             columns = [batch["page_id"], batch["url"], pa.array(texts, pa.string())]
             yield pa.RecordBatch.from_arrays(columns, names=["page_id", "url", "text"])
 
@@ -222,12 +225,15 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def site_templates(pages: DataFrame, share: float = TEMPLATE_SHARE, least: int = TEMPLATE_PAGES) -> DataFrame:
     """Per host, the names of elements on at least ``share`` of its pages and on ``least`` pages.
 
+    Pages of a host with the same main text are one page, with the elements of one of them.
     A host has at most ``elements per page / share`` of them, however many pages it has.
     """
     named = pages.select(host_of(F.col("url")).alias("host"), "html")
-    sizes = named.groupBy(F.col("host").alias("_host")).agg(F.count("*").alias("all"))
-    counts = named.mapInArrow(_deep(_count_elements), "host string, name long, pages long")
-    counts = counts.groupBy("host", "name").agg(F.sum("pages").alias("pages")).where(F.col("pages") >= least)
+    listed = named.mapInArrow(_deep(_list_elements), "host string, content long, names array<long>")
+    different = cut_lineage(listed.groupBy("host", "content").agg(F.min("names").alias("names")))
+    sizes = different.groupBy(F.col("host").alias("_host")).agg(F.count("*").alias("all"))
+    counts = different.select("host", F.explode("names").alias("name"))
+    counts = counts.groupBy("host", "name").agg(F.count("*").alias("pages")).where(F.col("pages") >= least)
     common = counts.join(sizes, F.col("host") == F.col("_host")).where(F.col("pages") >= share * F.col("all"))
     return common.where("host != ''").groupBy("host").agg(F.collect_set("name").alias("templates"))
 

@@ -26,6 +26,15 @@ def test_main_text_without_site_template(spark):
     assert found[20] == found[21] == ("", 0) and found[23][0] == "plain <text" and len(found) == 24
 
 
+def test_an_article_stored_many_times_is_no_template(spark):
+    def page(i, story):
+        return f"<body><p>Join our club today</p><article><p>Opening of {story}</p><p>End of {story}</p></article><p>Seen {i}</p></body>"
+
+    rows = [(i, f"https://site.example/?from={i}", page(i, "one story" if i < 12 else f"story {i}")) for i in range(24)]
+    found = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.text for r in found if r.page_id < 12} == {"Opening of one story\nEnd of one story"}
+
+
 def test_archives_read_back(spark, tmp_path):
     rows = [(3, "u", "same é"), (1, None, "same é"), (2, "v", None), (5, "w", ""), (4, "x\r\ny", "z" * 600_000), (None, "n", "n")]
     folder = f"file://{tmp_path}/archives"
