@@ -83,7 +83,9 @@ def _bucket_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         key, rep, hub, size = (batch[c].to_numpy() for c in ("key", "rep", "hub", "size"))
         left, right = [hub[fresh:]], [rep[fresh:]]
         for lag in range(1, NEAR_SMALL + 1):
-            low = max(fresh, lag)
+            low = min(max(fresh, lag), len(key))
+            if low < lag:
+                break
             near = key[low:] == key[low - lag : len(key) - lag]
             if lag > NEAR_LARGE:
                 near &= size[low:] <= NEAR_SMALL + 1

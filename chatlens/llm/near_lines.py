@@ -100,15 +100,17 @@ def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             heads[key == head[0]] = head[1]
         left, right = [heads[fresh:]], [line[fresh:]]
         for lag in range(1, NEAR + 1):
-            low = max(fresh, lag)
+            low = min(max(fresh, lag), len(key))
+            if low < lag:
+                break
             same = key[low:] == key[low - lag : len(key) - lag]
             left.append(line[low - lag : len(key) - lag][same])
             right.append(line[low:][same])
         a, b = distinct_pairs(np.concatenate(left), np.concatenate(right))
         # A row with an equal key ``most`` rows before it shows that it and all rows between are of a large run.
-        low = max(fresh, most)
         large = np.zeros(len(key) + 1, dtype=np.int64)
-        ends = low + np.flatnonzero(key[low:] == key[low - most : len(key) - most])
+        ends = np.arange(max(fresh, most), len(key))
+        ends = ends[key[ends] == key[ends - most]]
         np.add.at(large, ends - most, 1)
         np.add.at(large, ends + 1, -1)
         large = np.cumsum(large[:-1]) > 0

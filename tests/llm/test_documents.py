@@ -3,8 +3,11 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from chatlens.llm import near_documents, near_lines
 from chatlens.llm.decontamination import contaminated_documents
 from chatlens.llm.mixing import mix_documents
 from chatlens.llm.near_documents import near_duplicate_groups
@@ -203,3 +206,20 @@ def test_empty_tables(spark, docs):
     assert find_secrets(none)[0].count() == 0
     labels = spark.createDataFrame([], "doc_id long, quality int")
     assert with_quality_score(none, fit_quality_model(none, labels)).count() == 0
+
+
+@pytest.mark.parametrize("rows", range(21))
+def test_buckets_of_few_rows_give_all_their_pairs(rows):
+    """Every pair of one bucket is proposed, however few rows a task has and however they are cut into batches."""
+    ids = np.arange(rows, dtype=np.int64)
+    all_pairs = {(a, b) for a in range(rows) for b in range(a + 1, rows)}
+    for cut in (rows, 2, 1):
+        slices = [slice(at, at + cut) for at in range(0, rows, max(cut, 1))]
+        columns = {"key": ids * 0, "rep": ids, "hub": ids * 0, "size": ids * 0 + rows}
+        batches = (pa.RecordBatch.from_pydict({c: v[s] for c, v in columns.items()}) for s in slices)
+        found = {(r["a"], r["b"]) for batch in near_documents._bucket_pairs(batches) for r in batch.to_pylist()}
+        assert found == {p for p in all_pairs if rows <= 16 or p[1] - p[0] <= 3 or p[0] == 0}
+        batches = (pa.RecordBatch.from_pydict({"key": ids[s] * 0, "line": ids[s]}) for s in slices)
+        found = [r for batch in near_lines._pairs(batches) for r in batch.to_pylist()]
+        assert {(r["a"], r["b"]) for r in found if not r["member"]} == {p for p in all_pairs if p[1] - p[0] <= 6 or p[0] == 0}
+        assert {r["b"] for r in found if r["member"]} == (set(range(rows)) if rows > 8 else set())
