@@ -69,20 +69,21 @@ class PrefixCounter:
         self.when = np.argsort(key)
         self.merged = key[self.when]
 
-        # Beginnings of tokens form a tree: a node and a next character lead to another node.
-        nodes = {"": 0}
-        plain, ended = [-1], [-1]
-        for token, number in self.tokens.items():
-            text = token.removesuffix(self.end)
-            for k in range(1, len(text) + 1):
-                if nodes.setdefault(text[:k], len(nodes)) == len(plain):
-                    plain.append(-1)
-                    ended.append(-1)
-            (plain if text == token else ended)[nodes[text]] = number
-        self.plain, self.ended = np.array(plain), np.array(ended)
-        steps = sorted((nodes[text[:-1]] << 16 | ord(text[-1]), node) for text, node in nodes.items() if text)
-        self.steps, self.next = np.array(steps).T.copy()
-        self.longest = max(map(len, nodes))
+        # Beginnings of tokens form a tree: a node and a next character lead to another node, or to none (0).
+        # Nodes are numbered by length, beginnings that lead on first, so that the others need no row.
+        texts = {token.removesuffix(self.end) for token in self.tokens}
+        more = {text[:k] for text in texts for k in range(len(text))}
+        nodes = {text: number for number, text in enumerate([*sorted(more, key=len), *(texts - more)])}
+        self.letter = np.zeros(1 << 16, dtype=np.int64)
+        letters = sorted({text[-1] for text in nodes if text})
+        self.letter[[ord(c) for c in letters]] = np.arange(len(letters))
+        self.next = np.zeros((len(more), len(letters)), dtype=np.int32)
+        for text, number in nodes.items():
+            if text:
+                self.next[nodes[text[:-1]], self.letter[ord(text[-1])]] = number
+        self.plain = np.array([self.tokens.get(text, -1) for text in nodes])
+        self.ended = np.array([self.tokens.get(text + self.end, -1) for text in nodes])
+        self.longest = max(map(len, texts))
         self.follows_one = cache(lambda a, b: bool(self.follows(np.array([a]), np.array([b]))[0]))
 
     def follows(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -111,32 +112,41 @@ class PrefixCounter:
     def _pieces(self, chars: np.ndarray, size: np.ndarray) -> np.ndarray:
         """Tokens of every prefix of many pieces, each prefix taken as a whole word."""
         border = np.repeat(np.cumsum(size), size)
-        begin = border - np.repeat(size, size)
+        depth = np.arange(len(chars)) - border + np.repeat(size, size)
+        chars = self.letter[chars]
         start, node, found = np.arange(len(chars)), np.zeros(len(chars), dtype=np.int64), []
         for length in range(self.longest):
-            inside = start + length < border[start]
-            start, node = start[inside], node[inside]
-            key = node << 16 | chars[start + length]
-            step = np.minimum(np.searchsorted(self.steps, key), len(self.steps) - 1)
-            known = self.steps[step] == key
-            start, node = start[known], self.next[step[known]]
-            found.append((start, np.full(len(start), length), node))
-        start, length, node = (np.concatenate(x) for x in zip(*found))
+            on = (node < len(self.next)) & (start + length < border[start])
+            start = start[on]
+            node = self.next[node[on], chars[start + length]]
+            start, node = start[node > 0], node[node > 0]
+            found.append((start + length, start, node))
         last, inner, whole = (np.zeros(len(chars), dtype=np.int64) for _ in range(3))
-        depth = start + length - begin[start]
-        order = np.argsort(depth, kind="stable")
-        start, end, node = start[order], (start + length)[order], node[order]
-        for at in np.split(np.arange(len(order)), np.flatnonzero(np.diff(depth[order])) + 1):
-            for token, count in ((self.plain[node[at]], inner), (self.ended[node[at]], whole)):
-                some = at[token >= 0]
-                token, first = token[token >= 0], start[some] == begin[start[some]]
-                before = start[some] - 1
-                fits = first.copy()
-                fits[~first] = self.follows(last[before[~first]], token[~first])
-                some, token, before = some[fits], token[fits], np.where(first, 0, inner[before])[fits]
-                count[end[some]] = before + 1
-                if count is inner:
-                    last[end[some]] = token
+        lists = []
+        for names, count in ((self.plain, inner), (self.ended, whole)):
+            # Tokens that may come last, by where they end, the longest first.
+            some = [(end[names[node] >= 0], start[names[node] >= 0], names[node[names[node] >= 0]]) for end, start, node in found]
+            first = np.r_[0, np.cumsum(sum(np.bincount(end, minlength=len(chars)) for end, _, _ in some))]
+            free, begins, tokens = first[:-1].copy(), *np.zeros((2, first[-1]), dtype=np.int64)
+            for end, start, token in reversed(some):
+                begins[free[end]], tokens[free[end]] = start, token
+                free[end] += 1
+            lists.append((begins, tokens, first, count))
+        by_depth = np.argsort(depth.astype(np.int16) if len(chars) and depth.max() < 1 << 15 else depth, kind="stable")
+        for ends in np.split(by_depth, np.cumsum(np.bincount(depth))[:-1]):
+            for start, token, first, count in lists:
+                open_ends, at = ends, first[ends]
+                while len(open_ends):
+                    begin = start[at]
+                    # Exactly one token can come last, so the only one left needs no test.
+                    fits = (depth[begin] == 0) | (at + 1 == first[open_ends + 1])
+                    test = np.flatnonzero(~fits)
+                    fits[test] = self.follows(last[begin[test] - 1], token[at[test]])
+                    done, begin = open_ends[fits], begin[fits]
+                    count[done] = np.where(depth[begin] == 0, 0, inner[begin - 1]) + 1
+                    if count is inner:
+                        last[done] = token[at[fits]]
+                    open_ends, at = open_ends[~fits], at[~fits] + 1
         return whole
 
     def _plain_words(self, words: list[str]) -> np.ndarray:
@@ -161,7 +171,7 @@ class PrefixCounter:
         """Tokens of each prefix of many words without white space, word after word, and each word's characters."""
         plain = np.array([
             len(w) <= _LONG_WORD
-            and (w.isascii() or (unicodedata.is_normalized("NFC", w) and len(w) == sum(len(self.normal(c)) for c in w)))
+            and (w.isascii() or (unicodedata.is_normalized("NFC", w) and len(w) == len(w.lower())))
             and not self.apart.search(w)
             for w in words
         ])
