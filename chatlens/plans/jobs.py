@@ -304,6 +304,11 @@ def stage_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return clustering_run.stage_embeddings(stages.stage_conversations(_log(spark, folder)))
 
 
+def stage_text_encoder(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Stage vectors by meaning, from word vectors learned on the log; both are stored under ``out``."""
+    return clustering_run.encoded_stages(_log(spark, folder), out)
+
+
 def stage_clustering_run(spark: SparkSession, folder: str) -> DataFrame:
     return clustering_run.stage_clustering_run(spark, _log(spark, folder), read_table(spark, folder, "profile_features"))
 
