@@ -24,6 +24,7 @@ from chatlens.operators import (
     reports,
     sessions,
     stages,
+    suggestions,
     transcripts,
 )
 from chatlens.plans import clustering_run, exports, incremental, profiling
@@ -269,6 +270,11 @@ def chat_log_merge(spark: SparkSession, folder: str) -> DataFrame:
     return feed.chat_log_merge(_log(spark, folder), feed.chat_feed_ingest(_feed(spark, folder)))
 
 
+def reply_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """Five similar past messages with their replies for each new fan message of the feed."""
+    return suggestions.reply_suggestions(_log(spark, folder), feed.chat_feed_ingest(_feed(spark, folder)))
+
+
 def incremental_conversation_features(spark: SparkSession, folder: str) -> DataFrame:
     """Build state from the history, apply the ingested feed incrementally, return current features."""
     root = scratch_path(spark, "incremental-features")
