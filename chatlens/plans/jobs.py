@@ -27,7 +27,7 @@ from chatlens.operators import (
     suggestions,
     transcripts,
 )
-from chatlens.plans import clustering_run, exports, incremental, profiling
+from chatlens.plans import clustering_run, exports, incremental, profile_queue, profiling
 from chatlens.session import scratch_path
 from chatlens.sources.tables import read_table
 from chatlens.streaming import feed_streams
@@ -254,6 +254,12 @@ def profile_cache_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.profile_cache_refresh(_cache(spark, folder), new)
 
 
+def profile_refresh_queue(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Profiles whose transcripts have changed, and missing ones; ``state`` keeps what saved ones were made from."""
+    state = state or scratch_path(spark, "profile-queue")
+    return profile_queue.profile_refresh_queue(spark, _log(spark, folder), _feed(spark, folder), _cache(spark, folder), state)
+
+
 def profile_field_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.profile_field_coverage(profile_cache_refresh(spark, folder))
 
