@@ -27,6 +27,7 @@ from chatlens.operators import (
     suggestions,
     transcripts,
 )
+from chatlens.plans import daily_close as close
 from chatlens.plans import clustering_run, exports, incremental, profile_queue, profiling
 from chatlens.session import scratch_path
 from chatlens.sources.tables import read_table
@@ -281,6 +282,11 @@ def reply_suggestions(spark: SparkSession, folder: str) -> DataFrame:
     return suggestions.reply_suggestions(_log(spark, folder), feed.chat_feed_ingest(_feed(spark, folder)))
 
 
+def daily_close(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """One report row per feed day; history and sessions are kept in the folder ``state``."""
+    return close.daily_close(spark, state or scratch_path(spark, "daily-close"), _log(spark, folder), _feed(spark, folder))
+
+
 def incremental_conversation_features(spark: SparkSession, folder: str) -> DataFrame:
     """Build state from the history, apply the ingested feed incrementally, return current features."""
     root = scratch_path(spark, "incremental-features")

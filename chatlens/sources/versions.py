@@ -26,11 +26,13 @@ def committed(spark: SparkSession, root: str) -> DataFrame | None:
         return None
 
 
-def latest(spark: SparkSession, root: str) -> tuple[int, str] | None:
-    """The newest committed (version, folder), if any."""
+def latest(spark: SparkSession, root: str, below: int | None = None) -> tuple[int, str] | None:
+    """The newest committed (version, folder), if any; with ``below``, the newest one before that version."""
     records = committed(spark, root)
     if records is None:
         return None
+    if below is not None:
+        records = records.where(F.col("version") < below)
     row = records.agg(F.max_by("attempt", "version").alias("a"), F.max("version").alias("v")).first()
     if row is None or row.v is None:
         return None
