@@ -16,6 +16,7 @@ from chatlens.operators import (
     churn,
     clean,
     clustering,
+    early_purchase,
     feed,
     features,
     history,
@@ -318,6 +319,15 @@ def churn_prediction(spark: SparkSession, folder: str) -> DataFrame:
     return churn.churn_prediction(activity.churn_labels(_log(spark, folder)))
 
 
+def purchase_prediction(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Purchase forecasts of the latest pairs; the models' areas and the features' shares are written under ``out``."""
+    forecast = early_purchase.purchase_forecast(_log(spark, folder))
+    out = out or scratch_path(spark, "purchase-prediction")
+    forecast.models.write.parquet(f"{out}/models")
+    forecast.importance.write.parquet(f"{out}/importance")
+    return forecast.predictions
+
+
 def stage_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return clustering_run.stage_embeddings(stages.stage_conversations(_log(spark, folder)))
 
