@@ -17,16 +17,19 @@ from chatlens.operators import (
     clean,
     clustering,
     early_purchase,
+    fan_trend,
     feed,
     features,
     history,
     profiles,
     recommend,
     reports,
+    saved_profiles,
     sessions,
     stages,
     suggestions,
     transcripts,
+    workload,
 )
 from chatlens.plans import daily_close as close
 from chatlens.plans import clustering_run, exports, incremental, profile_queue, profiling
@@ -319,6 +322,21 @@ def churn_prediction(spark: SparkSession, folder: str) -> DataFrame:
     return churn.churn_prediction(activity.churn_labels(_log(spark, folder)))
 
 
+def chatter_workload(spark: SparkSession, folder: str) -> DataFrame:
+    return workload.chatter_workload(_log(spark, folder))
+
+
+def profile_at_purchase(spark: SparkSession, folder: str) -> DataFrame:
+    return saved_profiles.profile_at_purchase(chat_log_merge(spark, folder), _cache(spark, folder))
+
+
+def active_fans_trend(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Active fans per account and date, from daily sketches that are stored in ``out``."""
+    out = out or scratch_path(spark, "daily-fans")
+    fan_trend.daily_fans(_log(spark, folder)).write.parquet(out)
+    return fan_trend.active_fans_trend(spark.read.parquet(out))
+
+
 def purchase_prediction(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Purchase forecasts of the latest pairs; the models' areas and the features' shares are written under ``out``."""
     forecast = early_purchase.purchase_forecast(_log(spark, folder))
