@@ -35,7 +35,7 @@ from chatlens.plans import daily_close as close
 from chatlens.plans import clustering_run, exports, incremental, profile_queue, profiling
 from chatlens.session import scratch_path
 from chatlens.sources.tables import read_table
-from chatlens.streaming import feed_streams
+from chatlens.streaming import feed_streams, unanswered
 
 
 def _log(spark: SparkSession, folder: str) -> DataFrame:
@@ -408,6 +408,14 @@ def big_purchase_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return _stream(spark, folder, feed_streams.BigPurchaseAlertsJob, "feed-alerts").alerts()
 
 
+def unanswered_message_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the feed and return one alert per fan message that got no reply within half an hour."""
+    state = scratch_path(spark, "unanswered-alerts")
+    job = unanswered.UnansweredAlertsJob(spark, state, _log(spark, folder))
+    feed_streams.run_stream(feed_streams.read_feed_stream(spark, _feed_source(folder)), state, job)
+    return job.alerts()
+
+
 def message_timing_model(spark: SparkSession, folder: str) -> DataFrame:
     return recommend.message_timing_model(_log(spark, folder))
 

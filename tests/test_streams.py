@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from chatlens.operators import report_sql as S
 from chatlens.sources.tables import read_table
 from chatlens.streaming import feed_streams as FS
+from chatlens.streaming.unanswered import UNANSWERED_MESSAGE_ALERTS_SQL, UnansweredAlertsJob
 from tests.helpers import assert_same, duck_rows, rows_of
 
 JOBS = [
@@ -46,3 +47,16 @@ def test_stream_restart_equals_batch(spark, arrival_files, job_class, getter, sq
     FS.run_stream(FS.read_feed_stream(spark, f"{src}/*/*", max_files_per_trigger=1), state, job)
     got = rows_of(getattr(job, getter)())
     assert_same(got, duck_rows(sql, folder, ["chat_feed"]))
+
+
+def test_unanswered_messages_alert_once_across_restarts(spark, arrival_files):
+    root, folder = arrival_files
+    state, src = (tempfile.mkdtemp(prefix=f"chatlens-{name}-") for name in ("state", "src"))
+    known = read_table(spark, folder, "chat_log")
+    for half in ("first", "second"):
+        os.symlink(f"{root}/{half}", f"{src}/{half}")
+        job = UnansweredAlertsJob(spark, state, known)
+        FS.run_stream(FS.read_feed_stream(spark, f"{src}/*/*", max_files_per_trigger=1), state, job)
+    assert_same(rows_of(job.alerts()), duck_rows(UNANSWERED_MESSAGE_ALERTS_SQL, folder, ["chat_feed", "chat_log"]))
+    job(spark.read.parquet(f"{root}/second/part6"), 5)  # a batch that is delivered again changes nothing
+    assert job.alerts().count() == job.alerts().select("seq").distinct().count() > 0
