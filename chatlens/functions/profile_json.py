@@ -8,7 +8,7 @@ parsed again without the fence.  Field types come from
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatlens.functions.text import unicode_trim
@@ -46,6 +46,16 @@ def json_object(text: str | Column) -> Column:
     return F.when(F.schema_of_variant(v).startswith("OBJECT") & whole, v)
 
 
+def compute_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns that are computed once per row, however often later expressions use them.
+
+    The optimizer would copy a parsed document into every expression about one of its fields.
+    It does not copy what a generator returns.
+    """
+    made = F.explode(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))).alias("_made")
+    return df.select("*", made).select("*", "_made.*").drop("_made")
+
+
 def unfenced(text: str | Column) -> Column:
     """The body of a fenced reply, or null when the text is not fenced."""
     t = col(text)

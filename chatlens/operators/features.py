@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from chatlens.functions.text import pair_key
 from chatlens.functions.timecols import US_PER_DAY, hours_between, micros_between, whole_days_between
-from chatlens.operators.clean import BUCKET, PAIR, clean_rows, latest_clean_time, pair_bucket_window
+from chatlens.operators.clean import BUCKET, PAIR, clean_rows, pair_bucket_window
 from chatlens.operators.sessions import SESSION_GAP_US, exclusive_prefix_sum
+from chatlens.session import checkpoint_dir
 
 ACTIVE_DAYS = 2
 
@@ -171,8 +172,11 @@ def conversation_features(
 ) -> DataFrame:
     """The 15-column session feature table, one row per session.
 
-    Recency is measured against the latest cleaned message time.  The
-    single-row ``as_of`` table is broadcast (its size is fixed at one row).
+    Recency is measured against the latest cleaned message time, which ends a session.  The log
+    is read and cut into sessions once; the much smaller session table is written before it is
+    numbered.  The single-row ``as_of`` table is broadcast (its size is fixed at one row).
     """
-    sessions = number_sessions(session_table(log, bucket_us, gap_us))
-    return add_derived_features(sessions, latest_clean_time(log)).select(*FEATURE_COLUMNS)
+    checkpoint_dir(log.sparkSession)
+    sessions = session_table(log, bucket_us, gap_us).checkpoint()
+    as_of = sessions.agg(F.max("conversation_end").alias("as_of"))
+    return add_derived_features(number_sessions(sessions), as_of).select(*FEATURE_COLUMNS)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from chatlens.functions.profile_json import (
     MARKER,
     PROFILE_FIELDS,
+    compute_once,
     field_acceptable,
     field_string,
     fields_usable,
@@ -32,8 +33,7 @@ def parse_reply(responses: DataFrame, text: str = "response") -> DataFrame:
     body = unfenced(trimmed)
     inner = json_object(unicode_trim(body))
     return (
-        responses.withColumn("_direct", direct)
-        .withColumn("_inner", inner)
+        compute_once(responses, _direct=direct, _inner=inner)
         .withColumn("_obj", F.coalesce(F.col("_direct"), F.col("_inner")))
         .withColumn("_fenced", F.col("_direct").isNull() & F.col("_inner").isNotNull())
         .withColumn("_body", F.when(F.col("_direct").isNotNull(), trimmed).otherwise(unicode_trim(body)))
@@ -150,12 +150,11 @@ def cache_validation(cache: DataFrame, fields: list[str] = PROFILE_FIELDS) -> Da
     latest = F.row_number().over(
         Window.partitionBy("fan_model_id").orderBy(F.desc("cached_at"), F.desc("profile"))
     ) == 1
-    obj = json_object("profile")
-    return cache.select(
+    return compute_once(cache, _obj=json_object("profile")).select(
         "fan_model_id",
         "cached_at",
-        obj.isNotNull().alias("parsed"),
-        F.coalesce(profile_valid(obj, fields), F.lit(False)).alias("valid"),
+        F.col("_obj").isNotNull().alias("parsed"),
+        F.coalesce(profile_valid("_obj", fields), F.lit(False)).alias("valid"),
         latest.alias("is_latest"),
     )
 
@@ -164,11 +163,10 @@ def latest_cache(cache: DataFrame, fields: list[str] = PROFILE_FIELDS) -> DataFr
     """Per key, the latest save (ties: greatest text), with validity and its six fields."""
     w = Window.partitionBy("fan_model_id").orderBy(F.desc("cached_at"), F.desc("profile"))
     latest = cache.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
-    obj = json_object("profile")
-    return latest.select(
+    return compute_once(latest, _obj=json_object("profile")).select(
         "fan_model_id",
-        F.coalesce(profile_valid(obj, fields), F.lit(False)).alias("valid"),
-        *[field_string(obj, f).alias(f) for f in fields],
+        F.coalesce(profile_valid("_obj", fields), F.lit(False)).alias("valid"),
+        *[field_string("_obj", f).alias(f) for f in fields],
     )
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chatlens.functions.profile_json import json_object, profile_valid
+from chatlens.functions.profile_json import compute_once, json_object, profile_valid
 from chatlens.functions.text import pair_key
 from chatlens.operators.clean import PAIR, keep_clean_row
 
@@ -47,7 +47,9 @@ def profile_at_purchase(history: DataFrame, cache: DataFrame) -> DataFrame:
         pair_key().alias("fan_model_id"), "seq", *PAIR, F.col("datetime").alias("purchase_time"), "revenue"
     )
     saves = cache.groupBy("fan_model_id", "cached_at").agg(F.max("profile").alias("profile"))
-    valid = F.coalesce(profile_valid(json_object("profile")), F.lit(False))
+    saves = compute_once(saves, _obj=json_object("profile"))
+    saves = saves.withColumn("_valid", F.coalesce(profile_valid("_obj"), F.lit(False)))
+    valid = F.col("_valid")
     saves = saves.withColumn("save", F.struct(F.when(valid, F.col("cached_at")).alias("cached_at"), F.when(valid, F.col("profile")).alias("profile")))
     found = last_before(bought, saves, "purchase_time", "cached_at", "save")
     return found.select("seq", *PAIR, "purchase_time", "revenue", "save.cached_at", "save.profile")
