@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import html as entities
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -53,12 +54,13 @@ MAIN = frozenset(("article", "main"))
 _WHOLE = frozenset(("html", "body", *MAIN))
 
 _MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.DOTALL
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>""", re.DOTALL
 )
 _NAMED = re.compile(r"""(?:^|[\s"'])(class|id|role|hidden)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.IGNORECASE)
 _PARTS = re.compile(r"[^a-z]+")
 #: What a start tag closes if it is open: the same kind of item, or a paragraph.
 _SIBLINGS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th")}
+_NOT_P, _LISTS = frozenset(BLOCKS - {"p"}), frozenset(("ul", "ol", "dl", "table"))
 
 
 class Element:
@@ -81,11 +83,16 @@ def _is_dropped(tag: str, attributes: str) -> bool:
     return False
 
 
-def _close(stack: list[Element], tags: tuple[str, ...], within: frozenset[str]) -> None:
+def _cut(stack: list[Element], at: int, opened: Counter[str]) -> None:
+    opened.subtract(node.tag for node in stack[at:])
+    del stack[at:]
+
+
+def _close(stack: list[Element], opened: Counter[str], tags: tuple[str, ...], within: frozenset[str]) -> None:
     """Close the innermost open element of ``tags``, unless one of ``within`` is opened inside it."""
-    for at in range(len(stack) - 1, 0, -1):
+    for at in range(len(stack) - 1, 0, -1) if any(opened[tag] for tag in tags) else ():
         if stack[at].tag in tags:
-            del stack[at:]
+            _cut(stack, at, opened)
             return
         if stack[at].tag in within:
             return
@@ -93,10 +100,12 @@ def _close(stack: list[Element], tags: tuple[str, ...], within: frozenset[str])
 
 def parse(page: str) -> Element:
     """Read a page as a tree.  End tags that are missing or that match nothing are tolerated."""
+    last = page.rfind(">")  # after it there can only be text and a comment without end
+    page = page[: last + 1] + page[last + 1 :].partition("<!--")[0]
     root = Element("")
-    stack, at, size = [root], 0, len(page)
+    stack, opened, at, size = [root], Counter(), 0, len(page)
     while at < size:
-        found = _MARKUP.search(page, at)
+        found = _MARKUP.search(page, at) if at <= last else None
         text = page[at : found.start() if found else size]
         if text:
             stack[-1].children.append(entities.unescape(text))
@@ -107,9 +116,9 @@ def parse(page: str) -> Element:
         if not tag:
             continue
         if end:
-            for depth in range(len(stack) - 1, 0, -1):
+            for depth in range(len(stack) - 1, 0, -1) if opened[tag] else ():
                 if stack[depth].tag == tag:
-                    del stack[depth:]
+                    _cut(stack, depth, opened)
                     break
             continue
         if tag in RAW:
@@ -117,51 +126,72 @@ def parse(page: str) -> Element:
             at = closing.end() if closing else size
             continue
         if tag in BLOCKS:
-            _close(stack, ("p",), BLOCKS - {"p"})
+            _close(stack, opened, ("p",), _NOT_P)
         if tag in _SIBLINGS:
-            _close(stack, _SIBLINGS[tag], frozenset(("ul", "ol", "dl", "table")))
+            _close(stack, opened, _SIBLINGS[tag], _LISTS)
         node = Element(tag, _is_dropped(tag, attributes))
         stack[-1].children.append(node)
         if tag not in VOID and not attributes.endswith("/"):
             stack.append(node)
+            opened[tag] += 1
     return root
 
 
 def name_elements(node: Element) -> list[int]:
     """Name block elements by a hash of their content; returns the names of all that have text."""
     names: list[int] = []
-
-    def visit(node: Element) -> str:
-        content = "".join(visit(child) if isinstance(child, Element) else child for child in node.children)
-        if node.tag in BLOCKS and not content.isspace() and content:
-            node.name = xxhash.xxh64_intdigest(f"{node.tag}\x00{' '.join(content.split())}") - (1 << 63)
-            names.append(node.name)
-        return f"<{content}>" if node.tag in BLOCKS else content
-
-    visit(node)
+    # Open elements, each with the texts of the block that it belongs to; inner blocks count by their names.
+    opened: list[tuple[Element, Iterator, list[str]]] = [(node, iter(node.children), [])]
+    while opened:
+        node, rest, texts = opened[-1]
+        for child in rest:
+            if isinstance(child, Element):
+                opened.append((child, iter(child.children), [] if child.tag in BLOCKS else texts))
+                break
+            texts.append(child)
+        else:
+            opened.pop()
+            if node.tag in BLOCKS:
+                content = " ".join("".join(texts).split())
+                if content:
+                    node.name = xxhash.xxh64_intdigest(f"{node.tag}\x00{content}") - (1 << 63)
+                    names.append(node.name)
+                if opened:
+                    opened[-1][2].append(f"<{node.name}>")
     return names
 
 
 def _blocks(node: Element, templates: frozenset[int], lines: list[list[str]]) -> None:
-    for child in node.children:
-        if not isinstance(child, Element):
-            lines[-1].append(child)
-        elif child.tag == "br":
-            lines[-1].append(" ")
-        elif not child.dropped and not (templates and child.name in templates):
-            ends = child.tag in BLOCKS
-            if ends:
-                lines.append([])
-            _blocks(child, templates, lines)
-            if ends:
+    opened = [(iter(node.children), False)]
+    while opened:
+        rest, is_block = opened[-1]
+        for child in rest:
+            if not isinstance(child, Element):
+                lines[-1].append(child)
+            elif child.tag == "br":
+                lines[-1].append(" ")
+            elif not child.dropped and not (templates and child.name in templates):
+                opened.append((iter(child.children), child.tag in BLOCKS))
+                if child.tag in BLOCKS:
+                    lines.append([])
+                break
+        else:
+            opened.pop()
+            if is_block:
                 lines.append([])
 
 
 def _main_parts(node: Element) -> list[Element]:
-    found = []
-    for child in node.children:
-        if isinstance(child, Element) and not child.dropped:
-            found += [child] if child.tag in MAIN else _main_parts(child)
+    found, opened = [], [iter(node.children)]
+    while opened:
+        for child in opened[-1]:
+            if isinstance(child, Element) and not child.dropped:
+                if child.tag not in MAIN:
+                    opened.append(iter(child.children))
+                    break
+                found.append(child)
+        else:
+            opened.pop()
     return found
 
 
@@ -180,21 +210,6 @@ def host_of(url: Column) -> Column:
     return F.lower(F.coalesce(F.regexp_extract(url, r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1), F.lit("")))
 
 
-def _deep(function):
-    """Trees are visited recursively, and broken pages nest deeply."""
-    import sys
-
-    def run(batches):
-        before = sys.getrecursionlimit()
-        sys.setrecursionlimit(1_000_000)
-        try:
-            yield from function(batches)
-        finally:
-            sys.setrecursionlimit(before)
-
-    return run
-
-
 def _list_elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per page, a hash of its main text and the names of its elements."""
     for whole in batches:
@@ -229,7 +244,7 @@ def site_templates(pages: DataFrame, share: float = TEMPLATE_SHARE, least: int =
     A host has at most ``elements per page / share`` of them, however many pages it has.
     """
     named = pages.select(host_of(F.col("url")).alias("host"), "html")
-    listed = named.mapInArrow(_deep(_list_elements), "host string, content long, names array<long>")
+    listed = named.mapInArrow(_list_elements, "host string, content long, names array<long>")
     different = cut_lineage(listed.groupBy("host", "content").agg(F.min("names").alias("names")))
     sizes = different.groupBy(F.col("host").alias("_host")).agg(F.count("*").alias("all"))
     counts = different.select("host", F.explode("names").alias("name"))
@@ -249,7 +264,7 @@ def extract_text(pages: DataFrame, share: float = TEMPLATE_SHARE, least: int = T
     joined = named.join(small_side(templates), F.col("host") == F.col("_host"), "left")
     kinds = {f.name: f.dataType.simpleString() for f in pages.schema.fields}
     schema = f"page_id {kinds['page_id']}, url {kinds['url']}, text string"
-    found = joined.select("page_id", "url", "html", "templates").mapInArrow(_deep(_extract), schema)
+    found = joined.select("page_id", "url", "html", "templates").mapInArrow(_extract, schema)
     return found.withColumn("n_chars", F.length("text").cast("long"))
 
 
