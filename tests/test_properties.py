@@ -118,6 +118,18 @@ def test_kmeans_known_points(spark):
     assert clustering.pca_projection_3d(df).count() == 0
 
 
+def test_kmeans_goes_on_until_it_settles(spark):
+    # Evenly spaced points on a line take k-means many hundreds of passes.
+    df = spark.range(50_000).selectExpr("id AS vec_id", "array(CAST(id AS float)) AS embedding")
+    labelled = clustering.embedding_kmeans(df, k=30, starts=1).toPandas()
+    means = labelled.groupby("cluster").vec_id.mean()
+    assert sorted(means.index) == list(range(30))
+    gaps = np.abs(labelled.vec_id.to_numpy()[:, None] - means.to_numpy())
+    own = gaps[np.arange(len(gaps)), labelled.cluster]
+    assert (own <= gaps.min(axis=1) * (1 + 1e-6)).all()
+    assert labelled.inertia.iloc[0] == pytest.approx((own**2).sum())
+
+
 def test_kmeans_fixed_point_and_pca(spark, sf001):
     emb = read_table(spark, sf001, "embeddings")
     pdf = emb.toPandas().sort_values("vec_id")
