@@ -23,6 +23,8 @@ DIMENSIONS = 64
 WINDOW = 5
 #: Share of all words at which a word counts half.
 COMMON_SHARE = 1e-3
+#: Words whose vectors are sent to every task (about 10 MB); rarer ones are joined by shuffle.
+FREQUENT_WORDS = 20_000
 
 
 def word_pairs(texts: DataFrame, text: str = "text", window: int = WINDOW) -> DataFrame:
@@ -82,11 +84,19 @@ def fit_word_vectors(texts: DataFrame, text: str = "text", dimensions: int = DIM
     return unit.join(vocabulary, "word_id").select("word", "n", vector_to_array("unit", "float32").alias("vector"))
 
 
-def encode_words(counts: DataFrame, keys: list[str], vectors: DataFrame, out: str = "embedding") -> DataFrame:
+def _vector_sums(counts: DataFrame, keys: list[str], weighted: DataFrame) -> DataFrame:
+    total = Summarizer.sum(F.col("_vector"), F.col("times") * F.col("_weight")).alias("_sum")
+    return counts.join(weighted, "word").groupBy(*keys).agg(total)
+
+
+def encode_words(
+    counts: DataFrame, keys: list[str], vectors: DataFrame, out: str = "embedding", frequent_words: int = FREQUENT_WORDS
+) -> DataFrame:
     """One vector per distinct ``keys`` from rows ``keys, word, times``: the weighted mean of its words, with length 1.
 
     Keys whose words are all unknown (or null) get a vector of zeros.  Word counts are
-    summed before words meet their vectors, so a very common word costs one row per key.
+    summed and brought together by key before they meet the vectors of frequent words, so
+    only counts are shuffled, not one vector per key and word.
     """
     total = vectors.agg(F.sum("n").alias("_total"))
     weighted = vectors.crossJoin(F.broadcast(total)).select(
@@ -94,9 +104,12 @@ def encode_words(counts: DataFrame, keys: list[str], vectors: DataFrame, out: st
         array_to_vector(F.col("vector").cast("array<double>")).alias("_vector"),
         (F.lit(COMMON_SHARE) / (F.lit(COMMON_SHARE) + F.col("n") / F.col("_total"))).alias("_weight"),
     )
+    frequent = vectors.select("word", "n").orderBy(F.desc("n"), "word").limit(frequent_words).select("word")
     counts = counts.groupBy(*keys, "word").agg(F.sum("times").alias("times"))
-    mean = Summarizer.mean(F.col("_vector"), F.col("times") * F.col("_weight")).alias("_mean")
-    known = Normalizer(inputCol="_mean", outputCol="_unit").transform(counts.join(weighted, "word").groupBy(*keys).agg(mean))
+    near = _vector_sums(counts.repartition(*keys), keys, F.broadcast(weighted.join(F.broadcast(frequent), "word", "left_semi")))
+    far = _vector_sums(counts, keys, weighted.join(F.broadcast(frequent), "word", "left_anti"))
+    sums = near.unionByName(far).groupBy(*keys).agg(Summarizer.sum(F.col("_sum")).alias("_sum"))
+    known = Normalizer(inputCol="_sum", outputCol="_unit").transform(sums)
     size = vectors.select(F.size("vector").alias("_size")).limit(1)
     zeros = F.array_repeat(F.lit(0.0).cast("float"), F.coalesce("_size", F.lit(0)))
     every = counts.select(*keys).distinct().join(known.select(*keys, vector_to_array("_unit", "float32").alias(out)), keys, "left")

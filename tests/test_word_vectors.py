@@ -1,6 +1,7 @@
 """The learned sentence encoder on made-up chats in which several words say the same thing."""
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -74,3 +75,24 @@ def test_every_stage_gets_a_vector(spark, data_root):
     assert all(abs(sum(x * x for x in r.embedding) - 1) < 1e-4 or not any(r.embedding) for r in found.collect())
     empty = encoded_stages(log.limit(0))
     assert empty.collect() == []
+
+
+def test_only_word_counts_are_shuffled_by_key(spark):
+    words_of = [(i % 40, f"w{i * i % 97}", 1 + i % 3) for i in range(4000)]
+    counts = spark.createDataFrame(words_of, "id int, word string, times int").repartition(8)
+    known = [(f"w{i}", 1 + i, [float(i % 7 - 3), float(i % 5 - 2), 1.0]) for i in range(90)]
+    vectors = spark.createDataFrame(known, "word string, n long, vector array<float>")
+    found = encode_words(counts, ["id"], vectors)
+    near = _vectors(found)
+    plan = found._jdf.queryExecution().executedPlan()
+    found.collect()
+    final = plan.toString().split("== Initial Plan ==")[0]
+    assert "partial_aggregate_metrics" in final
+    assert not re.search(r"Exchange[^\n]*\n[^\n]*partial_aggregate_metrics", final)
+    total = sum(n for _, n, _ in known)
+    for frequent in (0, 30):
+        mixed = _vectors(encode_words(counts, ["id"], vectors, frequent_words=frequent))
+        assert all(np.allclose(mixed[i], near[i], atol=1e-6) for i in range(40))
+    weight = {w: np.array(v) * 1e-3 / (1e-3 + n / total) for w, n, v in known}
+    own = sum(times * weight[w] for i, w, times in words_of if i == 3 and w in weight)
+    assert np.allclose(near[3], own / np.linalg.norm(own), atol=1e-6)
