@@ -1,10 +1,11 @@
 """Daily close: merge each feed day into the history, bring sessions up to date and report the totals.
 
-The state folder holds messages and sessions in buckets by pair.  Closing a day reads and
-writes only the buckets whose pairs got new or changed messages; all others stay where an
-earlier day wrote them, and each day's manifest says where.  A day is finished once its commit
-record is written, so a stopped run goes on with the first unfinished day, and any past day
-can be run again from the state before it.
+The state folder holds messages and sessions in buckets by pair.  Closing a day adds the new
+and changed messages to the history, whose earlier files stay as they are; a message counts as
+its latest day has it.  Sessions are built again only for pairs with such messages, and only
+their buckets are written; each day's manifest says where everything lies.  A day is finished
+once its commit record is written, so a stopped run goes on with the first unfinished day, and
+any past day can be run again from the state before it.
 """
 
 from __future__ import annotations
@@ -13,8 +14,10 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chatlens.functions.timecols import US_PER_DAY, micros_between
+from chatlens.llm.graph import small_side
 from chatlens.operators.clean import CHAT_LOG_COLUMNS, PAIR
 from chatlens.operators.features import ACTIVE_DAYS, FEATURE_COLUMNS, add_derived_features, number_sessions, session_table
 from chatlens.operators.feed import chat_feed_ingest, quarantined_deliveries
@@ -24,29 +27,51 @@ from chatlens.sources import versions
 #: Messages of a bucket, about; the number of buckets is fixed once a state folder is begun.
 BUCKET_ROWS = 20_000_000
 
-Manifest = dict[tuple[str, int], str]
+#: A day's message ids and pairs, and all replaced versions, are broadcast up to this size.
+BROADCAST_BYTES = 128 << 20
 
+#: The folder of each table's bucket and day.
+Manifest = dict[tuple[str, tuple[int, int]], str]
 
-def _bucket(buckets: int, prefix: str = "") -> Column:
-    return F.pmod(F.xxhash64(*[prefix + c for c in PAIR]), F.lit(buckets)).cast("int")
+
+#: History rows carry the day that brought them, 0 for those from before the first one.
+HISTORY = T.StructType([*CHAT_LOG.fields, T.StructField("_day", T.IntegerType())])
+
+
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*PAIR), F.lit(buckets)).cast("int")
 
 
 def _manifest(spark: SparkSession, folder: str) -> Manifest:
-    """Where each bucket of each table lies; it has at most one row per bucket and table."""
-    return {(r.table, r.bucket): r.folder for r in spark.read.parquet(f"{folder}/manifest").collect()}
+    """Where each bucket of each table lies; the history has a row per bucket and day that added to it."""
+    stored = spark.read.schema("table string, bucket int, day int, folder string").parquet(f"{folder}/manifest")
+    return {(r.table, (r.bucket, r.day or 0)): r.folder for r in stored.collect()}
 
 
 def _buckets_of(manifest: Manifest) -> int:
-    return next(bucket for table, bucket in manifest if table == "count")
+    return next(bucket for table, (bucket, _) in manifest if table == "count")
 
 
 def _read(spark: SparkSession, manifest: Manifest, table: str, buckets: set[int] | None = None) -> DataFrame:
-    """The rows of the given buckets (all by default) of a table."""
-    schema = CHAT_LOG if table == "history" else session_table(spark.createDataFrame([], CHAT_LOG)).schema
-    paths = [f"{folder}/{table}/bucket={b}" for (name, b), folder in manifest.items() if name == table and (buckets is None or b in buckets)]
+    """The rows of the given buckets (all by default) of a table; the history with every version of a message."""
+    schema = HISTORY if table == "history" else session_table(spark.createDataFrame([], CHAT_LOG)).schema
+    paths = [
+        f"{folder}/{table}/bucket={b}" for (name, (b, _)), folder in manifest.items() if name == table and (buckets is None or b in buckets)
+    ]
     return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
+def _latest(spark: SparkSession, manifest: Manifest, rows: DataFrame) -> DataFrame:
+    """Those of the given history rows that no later day has replaced."""
+    changes = sorted({f"{folder}/changes" for (table, (_, day)), folder in manifest.items() if table == "history" and day})
+    if not changes:
+        return rows.select(*CHAT_LOG_COLUMNS)
+    replaced = spark.read.schema("seq long, _new boolean, _day int").parquet(*changes).where("not _new")
+    replaced = small_side(replaced.select(F.col("seq").alias("_seq"), F.col("_day").alias("_until")), BROADCAST_BYTES)
+    later = (F.col("seq") == F.col("_seq")) & (F.coalesce("_day", F.lit(0)) < F.col("_until"))
+    return rows.join(replaced, later, "left_anti").select(*CHAT_LOG_COLUMNS)
+
+
 def _write(frame: DataFrame, folder: str, table: str, buckets: int) -> set[int]:
     """Write a table by bucket; returns the buckets that have rows.  Large buckets get several files."""
     keyed = frame.withColumn("bucket", _bucket(buckets)).hint("rebalance", "bucket")
@@ -55,28 +80,20 @@ def _write(frame: DataFrame, folder: str, table: str, buckets: int) -> set[int]:
     return {r.bucket for r in stored.select("bucket").distinct().collect()}
 
 
-def _replace(spark: SparkSession, manifest: Manifest, rows: DataFrame, folder: str, touched: set[int], buckets: int) -> Manifest:
-    """Write the touched buckets' messages and sessions anew; returns the manifest that points to them."""
-    kept = {key: where for key, where in manifest.items() if key[1] not in touched or key[0] == "count"}
-    for b in _write(rows, folder, "history", buckets):
-        kept["history", b] = folder
-    fresh = {key: where for key, where in kept.items() if where == folder}
-    for b in _write(session_table(_read(spark, fresh, "history")), folder, "sessions", buckets):
-        kept["sessions", b] = folder
-    return kept
-
-
 def _finish(spark: SparkSession, manifest: Manifest, folder: str) -> None:
-    rows = [(table, bucket, where) for (table, bucket), where in manifest.items()]
-    spark.createDataFrame(rows, "table string, bucket int, folder string").coalesce(1).write.parquet(f"{folder}/manifest")
+    rows = [(table, bucket, day, where) for (table, (bucket, day)), where in manifest.items()]
+    spark.createDataFrame(rows, "table string, bucket int, day int, folder string").coalesce(1).write.parquet(f"{folder}/manifest")
 
 
 def begin_books(spark: SparkSession, root: str, log: DataFrame, buckets: int | None = None) -> None:
     """Begin a state folder with the message history as it stands before the first feed day."""
     buckets = buckets or 4 + log.count() // BUCKET_ROWS
     folder, attempt = versions.begin(root, 0)
-    rows = log.select(*CHAT_LOG_COLUMNS).dropDuplicates(["seq"])
-    manifest = _replace(spark, {("count", buckets): folder}, rows, folder, set(range(buckets)), buckets)
+    rows = log.select(*CHAT_LOG_COLUMNS).dropDuplicates(["seq"]).withColumn("_day", F.lit(0))
+    manifest = {("count", (buckets, 0)): folder}
+    manifest |= {("history", (b, 0)): folder for b in _write(rows, folder, "history", buckets)}
+    sessions = session_table(_read(spark, manifest, "history"))
+    manifest |= {("sessions", (b, 0)): folder for b in _write(sessions, folder, "sessions", buckets)}
     _finish(spark, manifest, folder)
     versions.commit(spark, root, 0, attempt)
 
@@ -85,19 +102,35 @@ def _version(day: dt.date) -> int:
     return int(day.strftime("%Y%m%d"))
 
 
-def _changes(history: DataFrame, updates: DataFrame, buckets: int) -> DataFrame:
-    """Updates that add or change a message, with ``_new`` and the bucket ``_from`` that held it."""
-    old = history.select(F.struct(*CHAT_LOG_COLUMNS).alias("_old"), F.col("seq"))
+def _changes(known: DataFrame, updates: DataFrame) -> DataFrame:
+    """Updates that add or change a message, with ``_new`` and the pair ``_from`` that had it."""
+    old = known.select(F.struct(*CHAT_LOG_COLUMNS).alias("_old"), F.col("seq"))
     joined = updates.select(*CHAT_LOG_COLUMNS).join(old, "seq", "left")
     same = F.struct(*CHAT_LOG_COLUMNS).eqNullSafe(F.col("_old"))
     changed = joined.where(F.col("_old").isNull() | ~same)
+    before = F.struct(*[F.col(f"_old.{c}").alias(c) for c in PAIR])
     return changed.select(
-        *CHAT_LOG_COLUMNS,
-        F.col("_old").isNull().alias("_new"),
-        F.when(F.col("_old").isNotNull(), _bucket(buckets, "_old.")).alias("_from"),
+        *CHAT_LOG_COLUMNS, F.col("_old").isNull().alias("_new"), F.when(F.col("_old").isNotNull(), before).alias("_from")
     )
 
 
+def _add(spark: SparkSession, manifest: Manifest, changes: DataFrame, folder: str, day: int) -> Manifest:
+    """Add a day's messages to the history and renew the sessions of their pairs; returns the manifest after it."""
+    buckets = _buckets_of(manifest)
+    pairs = changes.select(F.explode(F.array(F.struct(*PAIR), "_from")).alias("pair")).where("pair is not null").select("pair.*").distinct()
+    touched = {r.b for r in pairs.select(_bucket(buckets).alias("b")).distinct().collect()}
+    if not touched:
+        return manifest
+    added = _write(changes.select(*CHAT_LOG_COLUMNS, "_day"), folder, "history", buckets)
+    manifest = manifest | {("history", (b, day)): folder for b in added}
+    pairs = small_side(pairs, BROADCAST_BYTES)
+    rows = _latest(spark, manifest, _read(spark, manifest, "history", touched).join(pairs, PAIR, "left_semi"))
+    others = _read(spark, manifest, "sessions", touched).join(pairs, PAIR, "left_anti")
+    renewed = _write(session_table(rows).unionByName(others), folder, "sessions", buckets)
+    kept = {key: where for key, where in manifest.items() if key[0] != "sessions" or key[1][0] not in touched}
+    return kept | {("sessions", (b, day)): folder for b in renewed}
+
+
 def day_totals(sessions: DataFrame) -> DataFrame:
     """One row: cleaned messages, sessions, revenue, and pairs active at the latest message."""
     latest = sessions.agg(F.max("conversation_end").alias("_as_of"))
@@ -120,25 +153,18 @@ def close_day(spark: SparkSession, root: str, deliveries: DataFrame, day: dt.dat
     if before is None:
         raise ValueError(f"no state under {root}; call begin_books first")
     manifest = _manifest(spark, before[1])
-    buckets = _buckets_of(manifest)
     folder, attempt = versions.begin(root, _version(day))
     midnight = dt.datetime.combine(day, dt.time())
     received = F.col("received_at")
     today = deliveries.where((received >= F.lit(midnight).cast("timestamp_ntz")) & (received < F.lit(midnight + dt.timedelta(days=1)).cast("timestamp_ntz")))
 
-    chat_feed_ingest(today).withColumn("bucket", _bucket(buckets)).write.parquet(f"{folder}/updates")
+    chat_feed_ingest(today).write.parquet(f"{folder}/updates")
     updates = spark.read.parquet(f"{folder}/updates")
-    # Only ids and pairs of the whole history are read; full rows come from the buckets in question.
-    places = _read(spark, manifest, "history").select("seq", *PAIR).join(updates.select("seq"), "seq", "left_semi")
-    asked = {r.bucket for r in updates.select("bucket").union(places.select(_bucket(buckets))).distinct().collect()}
-    _changes(_read(spark, manifest, "history", asked), updates, buckets).write.parquet(f"{folder}/changes")
+    asked = small_side(updates.select("seq"), BROADCAST_BYTES)
+    known = _latest(spark, manifest, _read(spark, manifest, "history").join(asked, "seq", "left_semi"))
+    _changes(known, updates).withColumn("_day", F.lit(_version(day))).write.parquet(f"{folder}/changes")
     changes = spark.read.parquet(f"{folder}/changes")
-    touched = changes.select(F.explode(F.array(_bucket(buckets), "_from")).alias("b")).where("b is not null").distinct()
-    touched = {r.b for r in touched.collect()}
-    if touched:
-        kept = _read(spark, manifest, "history", touched).join(changes.select("seq"), "seq", "left_anti")
-        rows = kept.select(*CHAT_LOG_COLUMNS).unionByName(changes.select(*CHAT_LOG_COLUMNS))
-        manifest = _replace(spark, manifest, rows, folder, touched, buckets)
+    manifest = _add(spark, manifest, changes, folder, _version(day))
 
     counts = today.agg(F.count(F.lit(1)).alias("deliveries"))
     unusable = quarantined_deliveries(today).agg(F.count(F.lit(1)).alias("quarantined"))

@@ -81,3 +81,13 @@ def test_buckets_without_changes_are_not_written(spark, tables, tmp_path):
     manifest = close._manifest(spark, versions.latest(spark, root)[1])
     last = versions.latest(spark, root)[1]
     assert sorted(table for (table, _), folder in manifest.items() if folder == last) == ["history", "sessions"]
+
+
+def test_a_day_adds_only_its_own_messages_to_the_history(spark, tables, closed):
+    """Files of the history from before a day are still in use after it, and no message is written again unchanged."""
+    root, reports = closed
+    version, folder = versions.latest(spark, root)
+    stored = spark.read.parquet(f"{folder}/history").count()
+    last = reports[max(reports)]
+    assert stored == last.new_messages + last.changed_messages
+    assert any(day == 0 for (table, (_, day)) in close._manifest(spark, folder) if table == "history")
