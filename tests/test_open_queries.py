@@ -56,6 +56,22 @@ def test_clustering_run_labels_every_stage(spark, log, small):
         assert r.clusters == 5 and -1.0 <= r.adjusted_rand_index <= 1.0 and 0.0 <= r.revenue_separation <= 1.0
 
 
+def test_clustering_run_cuts_the_log_into_stages_once(spark, log, small):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    features = read_table(spark, small, "profile_features")
+    messages = log.mapInArrow(counted, log.schema)
+    stages.stage_conversations(messages).write.format("noop").mode("overwrite").save()
+    once = read.value
+    clustering_run.stage_clustering_run(spark, messages, features, k=2, max_k=2, starts=1, sweep_starts=1)
+    assert 0 < once == read.value - once
+
+
 def test_timing_model(log):
     model = recommend.message_timing_model(log).toPandas()
     assert ((model.reply_rate >= 0) & (model.reply_rate <= 1)).all()
