@@ -30,9 +30,13 @@ BAND_ROWS, BANDS = 4, 14
 #: A line is first compared with the first of its bucket and with so many before it.
 #: That is all of a bucket of up to ``NEAR + 2`` lines.
 NEAR = 6
-_BATCH_BYTES = 1 << 20
+#: Text that is hashed at once; its shingles fit into a processor's cache.
+_BATCH_BYTES = 1 << 17
 #: A task remembers so many lines that it has met, so that a very common line costs it one entry.
 _REMEMBERED = 1 << 20
+#: Names of the characters below this code point are looked up.
+_COMMON = 1 << 16
+_CHARACTERS = mix(np.arange(_COMMON, dtype=np.uint64))
 
 
 def _lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -49,7 +53,8 @@ def _lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
 
 def _shingles(points: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Names of all shingles of the given lines, repeated ones included."""
-    every = windows(mix(points.astype(np.uint64)), SHINGLE_CHARS)
+    common = not len(points) or points.max() < _COMMON
+    every = windows(_CHARACTERS[points] if common else mix(points.astype(np.uint64)), SHINGLE_CHARS)
     size = np.maximum(end - start - SHINGLE_CHARS + 1, 0)
     first = np.r_[0, np.cumsum(size)]
     at = np.repeat(start - first[:-1], size) + np.arange(first[-1])
@@ -69,14 +74,13 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             new = met[place] != name
             met[place] = name
             name, at = name[new], at[new]
-            minima = signatures(*_shingles(points, start[at], end[at]), BAND_ROWS * BANDS)
-            for band in range(BANDS):
-                key = np.full(len(name), band + 1, dtype=np.uint64)
-                for k in range(BAND_ROWS):
-                    key = mix(key + minima[:, band * BAND_ROWS + k])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(key.view(np.int64)), pa.array(name.view(np.int64))], names=["key", "line"]
-                )
+            minima = signatures(*_shingles(points, start[at], end[at]), BAND_ROWS * BANDS).T.reshape(BANDS, BAND_ROWS, -1)
+            key = np.repeat(np.arange(1, BANDS + 1, dtype=np.uint64)[:, None], len(name), axis=1)
+            for k in range(BAND_ROWS):
+                key = mix(key + minima[:, k])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(key.ravel().view(np.int64)), pa.array(np.tile(name, BANDS).view(np.int64))], names=["key", "line"]
+            )
 
 
 def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -40,14 +40,17 @@ def signatures(values: np.ndarray, first: np.ndarray, minima: int = MINIMA, seed
     draw = np.random.default_rng(seed)
     factor = draw.integers(0, 1 << 31, minima, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
     offset = draw.integers(0, 1 << 32, minima, dtype=np.uint32)
-    out = np.full((len(first) - 1, minima), 0xFFFFFFFF, dtype=np.uint32)
+    out = np.full((minima, len(first) - 1), 0xFFFFFFFF, dtype=np.uint32)
     full = np.flatnonzero(np.diff(first))
     if len(full):
         short = (values >> np.uint64(32)).astype(np.uint32)
         at = first[full]
+        drawn = np.empty_like(short)
         for k in range(minima):
-            out[full, k] = np.minimum.reduceat((short ^ offset[k]) * factor[k], at)
-    return out
+            np.bitwise_xor(short, offset[k], out=drawn)
+            np.multiply(drawn, factor[k], out=drawn)
+            out[k, full] = np.minimum.reduceat(drawn, at)
+    return out.T
 
 
 def distinct_pairs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

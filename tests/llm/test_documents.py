@@ -15,6 +15,7 @@ from chatlens.llm.near_lines import drop_repeated_lines
 from chatlens.llm.quality import fit_quality_model, with_quality_score
 from chatlens.llm.repeated_passages import remove_repeated_passages
 from chatlens.llm.secrets import RULES, find_secrets
+from chatlens.llm.words import mix, windows
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, id string, name int"
@@ -223,3 +224,12 @@ def test_buckets_of_few_rows_give_all_their_pairs(rows):
         found = [r for batch in near_lines._pairs(batches) for r in batch.to_pylist()]
         assert {(r["a"], r["b"]) for r in found if not r["member"]} == {p for p in all_pairs if p[1] - p[0] <= 6 or p[0] == 0}
         assert {r["b"] for r in found if r["member"]} == (set(range(rows)) if rows > 8 else set())
+
+
+def test_window_names_are_polynomials_of_their_words():
+    words = np.random.default_rng(5).integers(0, 1 << 63, 80, dtype=np.uint64)
+    factor = 0x9E3779B97F4A7C15
+    for size in (1, 2, 5, 8, 9, 50, 80):
+        plain = [sum(int(w) * factor ** (size - 1 - k) for k, w in enumerate(words[i : i + size])) % (1 << 64) for i in range(81 - size)]
+        assert windows(words, size).tolist() == mix(np.array(plain, dtype=np.uint64)).tolist()
+    assert len(windows(words, 81)) == 0
